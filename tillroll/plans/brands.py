@@ -7,14 +7,12 @@ with three lines of a brand counts three times).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
     ITEM_NOT_FOUND,
     brand_name,
-    date_field,
-    epoch_ms_to_seconds,
     epoch_ms_to_ts,
     first_word,
     informative_brand,
@@ -26,17 +24,19 @@ from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import rank_desc, top_one
 from tillroll.plans.model import catalogue, item_lines
 
-SCAN_MS = F.col("dateScanned").getField("$date")
+def scan_ms() -> Column:
+    """The raw scan epoch in milliseconds."""
+    return F.col("dateScanned").getField("$date")
 
 
 def latest_scan(receipt_docs: DataFrame) -> Column:
     """The latest scan time over all receipts, as a scalar subquery (no collect)."""
-    return receipt_docs.agg(epoch_ms_to_ts(F.max(SCAN_MS))).scalar()
+    return receipt_docs.agg(epoch_ms_to_ts(F.max(scan_ms()))).scalar()
 
 
 def latest_scan_month(receipt_docs: DataFrame) -> Column:
     """First instant of the month holding the latest scan, as a scalar subquery."""
-    return receipt_docs.agg(month_start(epoch_ms_to_ts(F.max(SCAN_MS)))).scalar()
+    return receipt_docs.agg(month_start(epoch_ms_to_ts(F.max(scan_ms())))).scalar()
 
 
 def scanned_in(lo: Column, hi: Column | None = None) -> Column:
@@ -45,9 +45,9 @@ def scanned_in(lo: Column, hi: Column | None = None) -> Column:
     Scan time is the epoch rounded down to the second, so ``time >= lo`` exactly when
     ``ms >= seconds(lo) * 1000`` and ``time < hi`` exactly when ``ms < seconds(hi) * 1000``.
     """
-    cond = SCAN_MS >= F.unix_seconds(lo) * F.lit(1000)
+    cond = scan_ms() >= F.unix_seconds(lo) * F.lit(1000)
     if hi is not None:
-        cond = cond & (SCAN_MS < F.unix_seconds(hi) * F.lit(1000))
+        cond = cond & (scan_ms() < F.unix_seconds(hi) * F.lit(1000))
     return cond
 
 
