@@ -1,0 +1,166 @@
+"""Brute-force Python versions of the delivery-line rules, row by row, used to check the
+Spark jobs on small inputs."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections import Counter, defaultdict
+
+REQUIRED = {
+    "users": [("_id", "$oid"), ("active",), ("createdDate", "$date"), ("role",)],
+    "brands": [("_id", "$oid"), ("barcode",), ("cpg", "$id", "$oid")],
+    "receipts": [("_id", "$oid"), ("userId",), ("createDate", "$date"), ("dateScanned", "$date"), ("rewardsReceiptStatus",)],
+}
+INTS = {"receipts": ["bonusPointsEarned", "purchasedItemCount"], "items": ["quantityPurchased", "userFlaggedQuantity"]}
+DECS = {"receipts": ["pointsEarned", "totalSpent"], "items": ["finalPrice", "itemPrice", "discountedItemPrice", "userFlaggedPrice"]}
+BOOLS = {"users": ["active"], "brands": ["topBrand"], "items": ["needsReview", "preventTargetGapPoints", "userFlaggedNewItem"]}
+WS = " \t\n\x0b\x0c\r"
+
+
+def clean(line: str) -> str:
+    s = line.strip(WS)
+    if s.startswith("["):
+        s = s[1:]
+    s = s.rstrip(",")
+    if s.endswith("]"):
+        s = s[:-1]
+    return s.rstrip(",").strip(WS)
+
+
+def blank(line: str) -> bool:
+    return line.strip(WS) in ("", "[", "]")
+
+
+def _reject_dupes(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate key")
+    return dict(pairs)
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def parse_object(text: str):
+    try:
+        v = json.loads(text, object_pairs_hook=_reject_dupes, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def _get(o, path):
+    for p in path:
+        if not isinstance(o, dict) or p not in o:
+            return None
+        o = o[p]
+    return o
+
+
+def _dec_ok(v):
+    if v is None:
+        return True
+    if isinstance(v, bool):
+        return False
+    if isinstance(v, (int, float)):
+        return True
+    return isinstance(v, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", v) is not None
+
+
+def _int_ok(v):
+    if v is None:
+        return True
+    if isinstance(v, bool):
+        return False
+    if isinstance(v, int):
+        return True
+    if isinstance(v, float):
+        return v == int(v)
+    return isinstance(v, str) and re.fullmatch(r"\s*[+-]?\d+\s*", v) is not None
+
+
+def _bool_ok(v):
+    return v is None or isinstance(v, bool) or (isinstance(v, str) and v.lower() in ("true", "false"))
+
+
+def _values_ok(o, scope):
+    return (all(_int_ok(o.get(f)) for f in INTS.get(scope, []))
+            and all(_dec_ok(o.get(f)) for f in DECS.get(scope, []))
+            and all(_bool_ok(o.get(f)) for f in BOOLS.get(scope, [])))
+
+
+def classify(collection: str, line: str):
+    o = parse_object(clean(line))
+    if o is None:
+        return "corrupt", None
+    rid = _get(o, ("_id", "$oid"))
+    rid = rid if isinstance(rid, str) else (json.dumps(rid) if rid is not None and not isinstance(rid, (dict, list)) else None)
+    if any(_get(o, p) is None for p in REQUIRED[collection]):
+        return "missing_key", rid
+    ok = _values_ok(o, collection)
+    if collection == "receipts":
+        items = o.get("rewardsReceiptItemList")
+        if isinstance(items, list):
+            ok = ok and all(_values_ok(it, "items") for it in items if isinstance(it, dict))
+    return ("ok" if ok else "bad_value"), rid
+
+
+def repair(rows):
+    return sorted((f, n, c, clean(l), parse_object(clean(l)) is not None) for f, n, c, l in rows if not blank(l))
+
+
+def classify_all(rows):
+    return sorted((f, n, c, *classify(c, l)) for f, n, c, l in rows if not blank(l))
+
+
+def malformed(rows):
+    out = Counter()
+    for f, n, c, l in rows:
+        t = l.strip(WS)
+        if t in ("", "[", "]"):
+            s = "blank"
+        elif parse_object(t) is not None:
+            s = "valid"
+        elif parse_object(clean(l)) is not None:
+            s = "repairable"
+        else:
+            s = "corrupt"
+        out[(c, s)] += 1
+    return sorted((c, s, n) for (c, s), n in out.items())
+
+
+def presence(rows):
+    present, nulls, totals = Counter(), Counter(), Counter()
+    for f, n, c, l in rows:
+        if blank(l):
+            continue
+        o = parse_object(clean(l))
+        if o is None:
+            continue
+        totals[c] += 1
+        for k, v in o.items():
+            present[(c, k)] += 1
+            nulls[(c, k)] += v is None
+    return sorted((c, k, present[(c, k)], nulls[(c, k)], totals[c]) for (c, k) in present)
+
+
+def array_files(rows):
+    files = defaultdict(list)
+    for f, n, c, l in rows:
+        files[f].append((n, l))
+    out, bad = [], []
+    for f, ls in files.items():
+        text = "\n".join(l for _, l in sorted(ls))
+        try:
+            v = json.loads(text, object_pairs_hook=_reject_dupes, parse_constant=_reject_constant)
+        except ValueError:
+            v = None
+        if not isinstance(v, list):
+            bad.append(f)
+            continue
+        for i, el in enumerate(v):
+            rid = _get(el, ("_id", "$oid")) if isinstance(el, dict) else None
+            out.append((f, i, rid if isinstance(rid, str) else None))
+    return sorted(out), sorted(bad)

@@ -14,6 +14,8 @@ from tillroll.plans import brands as B
 from tillroll.plans import model as M
 from tillroll.plans import quality as Q
 from tillroll.plans import receipts as R
+from tillroll.sources import delivery as D
+from tillroll.sources import sinks as S
 from tillroll.sources.docs import Exports
 
 
@@ -210,3 +212,47 @@ def dq_barcode_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _exports(spark, source_dir)
     return Q.dq_control_totals(x.receipts, x.brands)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def repair_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean record lines; also writes the valid records as JSON Lines per collection."""
+    x = _exports(spark, source_dir)
+    repaired = D.repair_export_lines(x.lines)
+    S.write_json_lines_by_collection(
+        repaired.filter("valid"), session.output_dir(spark, "repaired_records")
+    )
+    return repaired
+
+
+def classify_delivery_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify every record line; writes ok records to staging, the rest to quarantine."""
+    x = _exports(spark, source_dir)
+    classified = D.parsed_lines(x.lines)
+    S.write_staging_and_quarantine(classified, session.output_dir(spark, "delivery"))
+    return classified.select("file_name", "line_no", "collection", "status", "record_id")
+
+
+def dq_malformed_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.malformed_json(_exports(spark, source_dir).lines)
+
+
+def dq_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.field_presence(_exports(spark, source_dir).lines)
+
+
+def scan_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elements of array files; writes the list of files that are not one JSON array."""
+    x = _exports(spark, source_dir)
+    elements, rejected = D.scan_json_array(x.lines)
+    rejected.write.mode("overwrite").parquet(
+        session.output_dir(spark, "rejected_array_files")
+    )
+    return elements
+
+
+def required_field_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return Q.required_field_violations(x.users, x.receipts, x.brands)

@@ -273,3 +273,69 @@ def dq_tables(user_docs, receipt_docs, brand_docs):
         "receipt_items": build_receipt_items(receipt_docs),
         "brands": build_brands(brand_docs),
     }
+
+
+# ---------------------------------------------------------------- required keys
+
+# Keys the load requires per collection (beyond the record id), as dotted paths.
+REQUIRED_DOC_KEYS = {
+    "users": ["active", "createdDate", "role"],
+    "receipts": ["userId", "createDate", "dateScanned", "rewardsReceiptStatus"],
+    "brands": ["barcode", "cpg.$id.$oid"],
+}
+
+
+def _path(c: str):
+    parts = c.split(".")
+    out = F.col(parts[0])
+    for p in parts[1:]:
+        out = out.getField(p)
+    return out
+
+
+def required_field_violations(user_docs, receipt_docs, brand_docs) -> DataFrame:
+    """Records lacking a required key, and whether the load would keep that record.
+
+    The first record per key is found with a partial aggregate (``min(export_seq)``)
+    and joined to the few violating records, instead of windowing every record.
+    """
+    specs = [
+        ("users", user_docs, oid("_id"), "user_id"),
+        ("receipts", receipt_docs, None, None),
+        ("brands", brand_docs, F.col("barcode"), "barcode"),
+    ]
+    out = None
+    for collection, docs, key, key_name in specs:
+        missing = F.array_compact(
+            F.array(
+                *[
+                    F.when(_path(k).isNull(), F.lit(k))
+                    for k in REQUIRED_DOC_KEYS[collection]
+                ]
+            )
+        )
+        cols = [
+            F.lit(collection).alias("collection"),
+            "export_seq",
+            oid("_id").alias("record_id"),
+            F.explode(missing).alias("missing_key"),
+        ]
+        if key is not None:
+            cols.append(key.alias("_key"))
+        bad = docs.select(*cols)
+        if key is None:
+            part = bad.withColumn("kept", F.lit(True))
+        else:
+            firsts = docs.groupBy(key.alias("_key")).agg(
+                F.min("export_seq").alias("_first_seq")
+            )
+            part = bad.join(firsts, bad["_key"].eqNullSafe(firsts["_key"])).select(
+                "collection",
+                "export_seq",
+                "record_id",
+                "missing_key",
+                (F.col("export_seq") == F.col("_first_seq")).alias("kept"),
+            )
+        part = part.select("collection", "export_seq", "record_id", "missing_key", "kept")
+        out = part if out is None else out.unionByName(part)
+    return out
