@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import session
 from tillroll.plans import brands as B
+from tillroll.plans import merge as MG
 from tillroll.plans import model as M
+from tillroll.plans import refresh as RF
 from tillroll.plans import quality as Q
 from tillroll.plans import receipts as R
 from tillroll.sources import delivery as D
@@ -256,3 +258,79 @@ def scan_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
 def required_field_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _exports(spark, source_dir)
     return Q.required_field_violations(x.users, x.receipts, x.brands)
+
+
+def dq_user_field_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.dq_user_field_conflicts(_exports(spark, source_dir).users)
+
+
+def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.brand_name_variants(_exports(spark, source_dir).brands)
+
+
+# ---------------------------------------------------------------- merges and publishing
+
+
+def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge delivered receipts; publishes receipts and items as one new version."""
+    x = _exports(spark, source_dir)
+    merged = MG.upsert_receipts(x.receipts, x.lines)
+    store = S.VersionedStore(spark, session.output_dir(spark, "merged_receipts"))
+    version = store.publish(merged)
+    S.write_staging_and_quarantine(
+        D.parsed_lines(x.lines.filter("collection = 'receipts'")),
+        session.output_dir(spark, "delivery_receipts"),
+    )
+    return store.read("receipts", version)
+
+
+def upsert_users_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    store = S.VersionedStore(spark, session.output_dir(spark, "merged_users"))
+    version = store.publish({"users": MG.upsert_users(x.users, x.lines)})
+    S.write_staging_and_quarantine(
+        D.parsed_lines(x.lines.filter("collection = 'users'")),
+        session.output_dir(spark, "delivery_users"),
+    )
+    return store.read("users", version)
+
+
+def upsert_brands_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    store = S.VersionedStore(spark, session.output_dir(spark, "merged_brands"))
+    version = store.publish({"brands": MG.upsert_brands(x.brands, x.lines)})
+    S.write_staging_and_quarantine(
+        D.parsed_lines(x.lines.filter("collection = 'brands'")),
+        session.output_dir(spark, "delivery_brands"),
+    )
+    return store.read("brands", version)
+
+
+def load_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    counts, _ = RF.load_model(spark, _exports(spark, source_dir), session.output_dir(spark, "model"))
+    return counts
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RF.full_refresh(
+        spark,
+        _exports(spark, source_dir),
+        session.output_dir(spark, "model"),
+        session.output_dir(spark, "results"),
+    )
+
+
+def export_model_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RF.export_model_json(
+        spark, _exports(spark, source_dir), session.output_dir(spark, "model_json")
+    )
+
+
+def build_item_brand_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RF.write_item_brand_fact(
+        spark, _exports(spark, source_dir), session.output_dir(spark, "item_brand_fact")
+    )
+
+
+def dq_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RF.audit_report(spark, _exports(spark, source_dir), session.output_dir(spark, "audits"))

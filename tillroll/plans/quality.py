@@ -339,3 +339,56 @@ def required_field_violations(user_docs, receipt_docs, brand_docs) -> DataFrame:
         part = part.select("collection", "export_seq", "record_id", "missing_key", "kept")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- review aids
+
+USER_FIELDS = ["active", "createdDate", "lastLogin", "role", "signUpSource", "state"]
+
+
+def dq_user_field_conflicts(user_docs: DataFrame) -> DataFrame:
+    """Per repeated user id, the fields whose copies disagree (NULL is its own value).
+
+    One partial aggregate per user id computes, for every field, its distinct non-NULL
+    values, whether any copy is NULL, and the first copy's NULL-ness.
+    """
+    aggs = [F.count(F.lit(1)).alias("_copies")]
+    for f in USER_FIELDS:
+        aggs += [
+            F.count_distinct(F.col(f)).alias(f"{f}__n"),
+            F.max(F.col(f).isNull().cast("int")).alias(f"{f}__null"),
+            F.min_by(F.col(f).isNull(), F.col("export_seq")).alias(f"{f}__first_null"),
+        ]
+    per_user = user_docs.groupBy(oid("_id").alias("user_id")).agg(*aggs).filter(
+        F.col("_copies") >= 2
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("field"),
+                (F.col(f"{f}__n") + F.col(f"{f}__null")).cast("long").alias("distinct_values"),
+                F.col(f"{f}__first_null").alias("first_is_null"),
+            )
+            for f in USER_FIELDS
+        ]
+    )
+    return (
+        per_user.select("user_id", F.inline(entries))
+        .filter(F.col("distinct_values") > 1)
+        .select("user_id", "field", "distinct_values", "first_is_null")
+    )
+
+
+def brand_name_variants(brand_docs: DataFrame) -> DataFrame:
+    """Catalogue names equal up to case and surrounding white space, grouped."""
+    brands = build_brands(brand_docs).filter(F.col("name").isNotNull())
+    normalized = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
+    return (
+        brands.groupBy(normalized.alias("normalized_name"))
+        .agg(
+            F.count_distinct("name").alias("variant_count"),
+            F.count_distinct("barcode").alias("barcode_count"),
+            F.array_sort(F.collect_set("name")).alias("variants"),
+        )
+        .filter(F.col("variant_count") >= 2)
+    )

@@ -171,15 +171,32 @@ def to_boolean(x: Column) -> Column:
     )
 
 
-def _values_ok(v: Column, collection: str, scope: str) -> Column:
-    checks = [F.lit(True)]
-    checks += [integer_ok(field(v, f)) for f in INTEGER_FIELDS.get(scope, [])]
-    checks += [decimal_ok(field(v, f)) for f in DECIMAL_FIELDS.get(scope, [])]
-    checks += [boolean_ok(field(v, f)) for f in BOOLEAN_FIELDS.get(scope, [])]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+def _field_spec(scope: str) -> Column:
+    """The typed fields of a scope as an array of ``(f, k)`` structs, ``k`` in
+    ``int``/``dec``/``bool``."""
+    pairs = [(f, "int") for f in INTEGER_FIELDS.get(scope, [])]
+    pairs += [(f, "dec") for f in DECIMAL_FIELDS.get(scope, [])]
+    pairs += [(f, "bool") for f in BOOLEAN_FIELDS.get(scope, [])]
+    return F.array(*[F.struct(F.lit(f).alias("f"), F.lit(k).alias("k")) for f, k in pairs])
+
+
+def _values_ok(v: Column, scope: str) -> Column:
+    """All typed fields of one object convert. One compact higher-order check over a
+    field list keeps the generated code small however many fields are checked."""
+    if not (INTEGER_FIELDS.get(scope) or DECIMAL_FIELDS.get(scope) or BOOLEAN_FIELDS.get(scope)):
+        return F.lit(True)
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+
+    def ok(p: Column) -> Column:
+        x = F.try_element_at(fields, p.getField("f"))
+        k = p.getField("k")
+        return (
+            F.when(k == F.lit("int"), integer_ok(x))
+            .when(k == F.lit("dec"), decimal_ok(x))
+            .otherwise(boolean_ok(x))
+        )
+
+    return F.coalesce(F.forall(_field_spec(scope), ok), F.lit(True))
 
 
 def values_ok(v: Column, collection: Column) -> Column:
@@ -188,13 +205,13 @@ def values_ok(v: Column, collection: Column) -> Column:
         F.try_variant_get(v, "$.rewardsReceiptItemList", "array<variant>"),
         F.array().cast("array<variant>"),
     )
-    receipts_ok = _values_ok(v, "receipts", "receipts") & F.forall(
-        items, lambda it: _values_ok(it, "receipts", "items")
+    receipts_ok = _values_ok(v, "receipts") & F.forall(
+        items, lambda it: _values_ok(it, "items")
     )
     return (
         F.when(collection == "receipts", receipts_ok)
-        .when(collection == "users", _values_ok(v, "users", "users"))
-        .when(collection == "brands", _values_ok(v, "brands", "brands"))
+        .when(collection == "users", _values_ok(v, "users"))
+        .when(collection == "brands", _values_ok(v, "brands"))
         .otherwise(F.lit(True))
     )
 
