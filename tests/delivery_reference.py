@@ -164,3 +164,125 @@ def array_files(rows):
             rid = _get(el, ("_id", "$oid")) if isinstance(el, dict) else None
             out.append((f, i, rid if isinstance(rid, str) else None))
     return sorted(out), sorted(bad)
+
+
+# ---------------------------------------------------------------- merges
+
+import datetime as _dt
+
+
+def _ts(ms):
+    if ms is None:
+        return None
+    return _dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=ms // 1000)
+
+
+def _num(v, kind):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        v = float(v)
+    return int(v) if kind == "int" else float(v)
+
+
+def _text(v):
+    if v is None or isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def _dflt(o, k, kind, default):
+    return default if k not in o else _num(o[k], kind)
+
+
+def _bool(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, str) and v.lower() in ("true", "false"):
+        return v.lower() == "true"
+    return None
+
+
+def base_receipts(docs):
+    out = {}
+    for d in docs:
+        out[d["_id"]["$oid"]] = (
+            d["_id"]["$oid"], d["userId"],
+            d["bonusPointsEarned"] if d["bonusPointsEarned"] is not None else 0,
+            d["bonusPointsEarnedReason"],
+            *[_ts((d[k] or {}).get("$date")) for k in ("createDate", "dateScanned", "finishedDate", "modifyDate", "pointsAwardedDate")],
+            _try_float(d["pointsEarned"], 0.0),
+            _ts((d["purchaseDate"] or {}).get("$date")),
+            d["purchasedItemCount"] if d["purchasedItemCount"] is not None else 0,
+            d["rewardsReceiptStatus"],
+            _try_float(d["totalSpent"], 0.0),
+        )
+    return out
+
+
+def _try_float(v, default):
+    try:
+        return float(v) if v is not None else default
+    except ValueError:
+        return default
+
+
+def delivered_receipt(o):
+    return (
+        o["_id"]["$oid"], _text(o.get("userId")),
+        _dflt(o, "bonusPointsEarned", "int", 0), _text(o.get("bonusPointsEarnedReason")),
+        *[_ts(_get(o, (k, "$date"))) for k in ("createDate", "dateScanned", "finishedDate", "modifyDate", "pointsAwardedDate")],
+        _dflt(o, "pointsEarned", "dec", 0.0),
+        _ts(_get(o, ("purchaseDate", "$date"))),
+        _dflt(o, "purchasedItemCount", "int", 0),
+        _text(o.get("rewardsReceiptStatus")),
+        _dflt(o, "totalSpent", "dec", 0.0),
+    )
+
+
+def ok_objects(rows, collection):
+    for f, n, c, l in sorted(rows):
+        if c == collection and not blank(l) and classify(c, l)[0] == "ok":
+            yield f, n, parse_object(clean(l))
+
+
+def upsert_receipts(docs, rows):
+    best = {rid: ((r[7] is not None, r[7] or _dt.datetime.min, 0, "", 0), r) for rid, r in base_receipts(docs).items()}
+    for f, n, o in ok_objects(rows, "receipts"):
+        r = delivered_receipt(o)
+        key = (r[7] is not None, r[7] or _dt.datetime.min, 1, f, n)
+        if r[0] not in best or key > best[r[0]][0]:
+            best[r[0]] = (key, r)
+    return sorted(v[1] for v in best.values())
+
+
+def upsert_users(user_docs, rows):
+    base = {}
+    for d in sorted(user_docs, key=lambda d: d["export_seq"]):
+        uid = d["_id"]["$oid"]
+        if uid not in base:
+            base[uid] = (uid, d["active"], _ts((d["createdDate"] or {}).get("$date")), _ts((d["lastLogin"] or {}).get("$date")),
+                         d["role"], d["signUpSource"], d["state"])
+    out = dict(base)
+    for f, n, o in ok_objects(rows, "users"):
+        uid = o["_id"]["$oid"]
+        if uid not in out:
+            out[uid] = (uid, _bool(o.get("active")), _ts(_get(o, ("createdDate", "$date"))), _ts(_get(o, ("lastLogin", "$date"))),
+                        _text(o.get("role")), _text(o.get("signUpSource")), _text(o.get("state")))
+    return sorted(out.values(), key=lambda r: r[0])
+
+
+def upsert_brands(brand_docs, rows):
+    base = {}
+    for d in sorted(brand_docs, key=lambda d: d["export_seq"]):
+        if d["barcode"] not in base:
+            base[d["barcode"]] = (d["barcode"], d["_id"]["$oid"], d["category"], d["categoryCode"],
+                                  d["cpg"]["$id"]["$oid"], d["name"], bool(d["topBrand"]) if d["topBrand"] is not None else False, d["brandCode"])
+    out = dict(base)
+    for f, n, o in ok_objects(rows, "brands"):
+        bc = _text(o.get("barcode"))
+        if bc not in out:
+            top = False if "topBrand" not in o else _bool(o["topBrand"])
+            out[bc] = (bc, o["_id"]["$oid"], _text(o.get("category")), _text(o.get("categoryCode")),
+                       _text(_get(o, ("cpg", "$id", "$oid"))), _text(o.get("name")), top, _text(o.get("brandCode")))
+    return sorted(out.values(), key=lambda r: r[0])

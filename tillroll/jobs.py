@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import session
+from tillroll.plans import approximate as AP
 from tillroll.plans import brands as B
 from tillroll.plans import merge as MG
 from tillroll.plans import model as M
@@ -334,3 +335,34 @@ def build_item_brand_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.audit_report(spark, _exports(spark, source_dir), session.output_dir(spark, "audits"))
+
+
+# ---------------------------------------------------------------- sketches, graphs, models
+
+
+def approx_distinct_users_by_brand_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return AP.approx_distinct_users_by_brand_month(x.receipts, x.brands)
+
+
+def approx_spend_quantiles_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_spend_quantiles_by_status(_exports(spark, source_dir).receipts)
+
+
+def approx_heavy_hitter_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return AP.approx_heavy_hitter_brands(x.receipts, x.brands)
+
+
+def barcode_brand_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    session.shared_dir(spark)
+    return AP.barcode_brand_components(x.receipts)
+
+
+def item_brand_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predictions for unmatched lines; writes the held-out accuracy beside them."""
+    x = _exports(spark, source_dir)
+    predictions, accuracy = AP.item_brand_classifier(x.receipts, x.brands)
+    accuracy.write.mode("overwrite").parquet(session.output_dir(spark, "classifier_accuracy"))
+    return predictions

@@ -47,8 +47,9 @@ def _ts(doc: Column, path: str) -> Column:
 # ---------------------------------------------------------------- conversions
 
 
-def delivered_receipts(doc: Column = F.col("doc")) -> list[Column]:
+def delivered_receipts(doc: Column | None = None) -> list[Column]:
     """Receipt columns from a parsed delivery record; explicit nulls stay NULL."""
+    doc = F.col("doc") if doc is None else doc
     return [
         get(doc, "_id.$oid").alias("receipt_id"),
         get(doc, "userId").alias("user_id"),
@@ -89,7 +90,8 @@ def delivered_item(item: Column) -> list[Column]:
     return out
 
 
-def delivered_users(doc: Column = F.col("doc")) -> list[Column]:
+def delivered_users(doc: Column | None = None) -> list[Column]:
+    doc = F.col("doc") if doc is None else doc
     return [
         get(doc, "_id.$oid").alias("user_id"),
         to_boolean(field(doc, "active")).alias("active"),
@@ -101,7 +103,8 @@ def delivered_users(doc: Column = F.col("doc")) -> list[Column]:
     ]
 
 
-def delivered_brands(doc: Column = F.col("doc")) -> list[Column]:
+def delivered_brands(doc: Column | None = None) -> list[Column]:
+    doc = F.col("doc") if doc is None else doc
     top = field(doc, "topBrand")
     return [
         get(doc, "barcode").alias("barcode"),
