@@ -286,3 +286,32 @@ def upsert_brands(brand_docs, rows):
             out[bc] = (bc, o["_id"]["$oid"], _text(o.get("category")), _text(o.get("categoryCode")),
                        _text(_get(o, ("cpg", "$id", "$oid"))), _text(o.get("name")), top, _text(o.get("brandCode")))
     return sorted(out.values(), key=lambda r: r[0])
+
+
+def upsert_items(docs, rows):
+    """Item lines after the merge, without ids: (receipt_id, barcode, description, final_price, quantity)."""
+    won = {r[0]: r for r in upsert_receipts(docs, rows)}
+    base = {d["_id"]["$oid"]: d for d in docs}
+    delivered = {}
+    for f, n, o in ok_objects(rows, "receipts"):
+        delivered[(o["_id"]["$oid"], f, n)] = o
+    best = {}
+    for (rid, f, n), o in delivered.items():
+        r = delivered_receipt(o)
+        key = (r[7] is not None, r[7] or _dt.datetime.min, 1, f, n)
+        if rid not in best or key > best[rid][0]:
+            best[rid] = (key, o)
+    out = []
+    for rid in won:
+        b = base.get(rid)
+        bkey = None if b is None else ((b["modifyDate"] or {}).get("$date") is not None,
+                                        _ts((b["modifyDate"] or {}).get("$date")) or _dt.datetime.min, 0, "", 0)
+        d = best.get(rid)
+        if d is not None and (bkey is None or d[0] > bkey):
+            items = d[1].get("rewardsReceiptItemList") or []
+            out += [(rid, _text(i.get("barcode")), _text(i.get("description")), _num(i.get("finalPrice"), "dec"),
+                     _num(i.get("quantityPurchased"), "int")) for i in items if isinstance(i, dict)]
+        elif b is not None:
+            out += [(rid, i["barcode"], i["description"], _try_float(i["finalPrice"], None), i["quantityPurchased"])
+                    for i in (b["rewardsReceiptItemList"] or [])]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -53,3 +53,15 @@ def test_upsert_brands(spark, source):
     got = MG.upsert_brands(x.brands, x.lines).collect()
     docs = pq.read_table(f"{source}/brand_docs.parquet").to_pylist()
     assert _norm(got) == _norm(R.upsert_brands(docs, _lines(source)))
+
+
+def test_upsert_items_match_rules(spark, source):
+    x = Exports(spark, source)
+    items = MG.upsert_receipts(x.receipts, x.lines)["receipt_items"]
+    got = items.select("receipt_id", "barcode", "description", "final_price", "quantity_purchased").collect()
+    docs = pq.read_table(f"{source}/receipt_docs.parquet").to_pylist()
+    want = R.upsert_items(docs, _lines(source))
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted((tuple(norm(v) for v in r) for r in got), key=key) == [tuple(norm(v) for v in r) for r in want]
+    ids = [r[0] for r in items.select("receipt_item_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1)) or len(set(ids)) == len(ids)

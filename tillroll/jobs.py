@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import session
 from tillroll.plans import approximate as AP
 from tillroll.plans import brands as B
+from tillroll.plans import incremental as INC
 from tillroll.plans import merge as MG
 from tillroll.plans import model as M
 from tillroll.plans import refresh as RF
@@ -20,6 +21,7 @@ from tillroll.plans import receipts as R
 from tillroll.sources import delivery as D
 from tillroll.sources import sinks as S
 from tillroll.sources.docs import Exports
+from tillroll.streaming import deliveries as ST
 
 
 def _exports(spark: SparkSession, source_dir: str) -> Exports:
@@ -366,3 +368,53 @@ def item_brand_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     predictions, accuracy = AP.item_brand_classifier(x.receipts, x.brands)
     accuracy.write.mode("overwrite").parquet(session.output_dir(spark, "classifier_accuracy"))
     return predictions
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, name: str, source_dir: str) -> str:
+    # One state and checkpoint folder per job and source, so runs on different sources
+    # never share progress.
+    import hashlib
+
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return session.output_dir(spark, "streams", name, key)
+
+
+def _delivery_stream(spark: SparkSession, x: Exports) -> DataFrame:
+    from tillroll.sources.docs import EXPORT_LINES, stream_path
+
+    return ST.delivery_stream(spark, stream_path(x.source_dir, EXPORT_LINES), x.lines.schema)
+
+
+def stream_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    job = ST.DeliveryIngest(spark, _stream_root(spark, "delivery_ingest", source_dir), x)
+    return job.summary(job.run(_delivery_stream(spark, x)))
+
+
+def stream_monthly_brand_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    job = ST.BrandMonthCounts(spark, _stream_root(spark, "brand_month_counts", source_dir), x.brands)
+    return job.counts(job.run(_delivery_stream(spark, x)))
+
+
+def stream_receipt_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    job = ST.ReceiptStatusCounts(spark, _stream_root(spark, "receipt_status_counts", source_dir), x.receipts)
+    return job.counts(job.run(_delivery_stream(spark, x)))
+
+
+def stream_late_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    job = ST.LateReceipts(spark, _stream_root(spark, "late_receipts", source_dir))
+    job.run(_delivery_stream(spark, x))
+    return job.flagged()
+
+
+def incremental_brand_ranking_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivery and refresh only the affected months of the ranking table."""
+    x = _exports(spark, source_dir)
+    table = _stream_root(spark, "brand_ranking_table", source_dir)
+    return INC.refresh_ranking(spark, x.receipts, x.brands, x.lines, table)

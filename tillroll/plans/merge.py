@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import epoch_ms_to_ts
-from tillroll.operators.dedup import keep_first
 from tillroll.operators.sequence import exclusive_prefix_sum
 from tillroll.plans.model import (
     BRAND_COLUMNS,
@@ -121,25 +120,32 @@ def delivered_brands(doc: Column | None = None) -> list[Column]:
 # ---------------------------------------------------------------- receipts
 
 
-def _line_order() -> Column:
-    return F.struct(F.col("file_name"), F.col("line_no"))
+ORIGIN = ["_src", "file_name", "line_no"]
 
 
-def merge_receipts(
-    receipts: DataFrame, delivered: DataFrame
-) -> DataFrame:
-    """Winning version per receipt, with ``_from_delivery`` and the line it came from.
+def with_origin(df: DataFrame, src: int | None = None) -> DataFrame:
+    """Add the origin columns: ``_src`` (0 = export, 1 = delivery) and the delivered line.
 
-    ``receipts`` has the receipts-table columns; ``delivered`` has them plus
-    ``file_name`` and ``line_no``.
+    Rows that already carry them keep them.
     """
-    base = receipts.select(
-        *RECEIPT_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
-    cand = delivered.select(*RECEIPT_COLUMNS, F.lit(1).alias("_src"), "file_name", "line_no")
+    if "_src" in df.columns:
+        return df
+    out = df.withColumn("_src", F.lit(src if src is not None else 1))
+    if "file_name" not in df.columns:
+        out = out.withColumn("file_name", F.lit(None).cast("string"))
+    if "line_no" not in df.columns:
+        out = out.withColumn("line_no", F.lit(None).cast("long"))
+    return out
+
+
+def merge_receipts(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Winning version per receipt, keeping the origin columns.
+
+    ``current`` has the receipts-table columns (and origin columns if it came from an
+    earlier merge); ``delivered`` has them plus ``file_name`` and ``line_no``.
+    """
+    base = with_origin(current, 0).select(*RECEIPT_COLUMNS, *ORIGIN)
+    cand = with_origin(delivered, 1).select(*RECEIPT_COLUMNS, *ORIGIN)
     both = base.unionByName(cand)
     rank = F.struct(
         F.col("modify_date").isNotNull(),
@@ -152,29 +158,31 @@ def merge_receipts(
     kept = both.groupBy("receipt_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_v")
     )
-    return kept.select(
-        "receipt_id",
-        *[F.col("_v").getField(c).alias(c) for c in rest],
-    ).withColumn("_from_delivery", F.col("_src") == 1).drop("_src")
+    return kept.select("receipt_id", *[F.col("_v").getField(c).alias(c) for c in rest])
 
 
-def upsert_receipts(receipt_docs: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """Merged ``receipts`` and ``receipt_items`` after applying a delivery.
+def merge_first(current: DataFrame, delivered: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key the exported row if any, else the first delivered line; origin kept."""
+    both = with_origin(current, 0).select(*columns, *ORIGIN).unionByName(
+        with_origin(delivered, 1).select(*columns, *ORIGIN)
+    )
+    rest = [c for c in both.columns if c != key]
+    kept = both.groupBy(key).agg(
+        F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in ORIGIN])).alias("_v")
+    )
+    return kept.select(key, *[F.col("_v").getField(c).alias(c) for c in rest])
 
-    Items keep their ids where the receipt kept its exported version; replaced lists get
-    new ids after the largest existing one, in ``(file_name, line_no)`` then list order.
-    """
-    records = ok_records(lines, "receipts")
-    delivered = records.select("file_name", "line_no", *delivered_receipts(), "doc")
-    merged = merge_receipts(build_receipts(receipt_docs), delivered.drop("doc"))
-    receipts = merged.select(*RECEIPT_COLUMNS)
 
-    winners = merged.filter("_from_delivery").select("receipt_id", "file_name", "line_no")
-    base_items = build_receipt_items(receipt_docs)
-    replaced = merged.filter("_from_delivery").select("receipt_id")
-    kept_items = base_items.join(replaced, "receipt_id", "left_anti")
+def replaced_items(
+    winners: DataFrame, delivered_docs: DataFrame, start_id: Column
+) -> DataFrame:
+    """Item rows for receipts whose winning version is a delivered line.
 
-    lists = delivered.join(winners, ["receipt_id", "file_name", "line_no"], "left_semi").select(
+    ``winners``: ``receipt_id, file_name, line_no`` of those versions; ``delivered_docs``:
+    ``receipt_id, file_name, line_no, doc``. New ids follow ``start_id`` in
+    ``(file_name, line_no)`` then list order.
+    """
+    lists = delivered_docs.join(winners, ["receipt_id", "file_name", "line_no"], "left_semi").select(
         "receipt_id",
         "file_name",
         "line_no",
@@ -183,24 +191,70 @@ def upsert_receipts(receipt_docs: DataFrame, lines: DataFrame) -> dict[str, Data
             F.array().cast("array<variant>"),
         ).alias("_items"),
     ).withColumn("_n", F.size("_items")).filter(F.col("_n") > 0)
-    # Order delivered receipts by (file, line) with one integer: file rank * 2^32 + line.
-    files = lines.select("file_name").distinct().withColumn(
+    # One integer order for (file, line): rank of the file among delivered files * 2^32
+    # plus the line number. The file table has one row per delivered file.
+    files = lists.select("file_name").distinct().withColumn(
         "_file_rank", F.dense_rank().over(_all_rows_window())
     )
     ordered = lists.join(files, "file_name").withColumn(
         "_order", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("line_no")
     )
-    start = base_items.agg(F.coalesce(F.max("receipt_item_id"), F.lit(0))).scalar()
     based = exclusive_prefix_sum(ordered, "_order", "_n", "_base")
-    new_items = based.select(
+    return based.select(
         "receipt_id", "_base", F.posexplode("_items").alias("_pos", "_item")
     ).select(
-        (start + F.col("_base") + F.col("_pos") + F.lit(1)).cast("long").alias("receipt_item_id"),
+        (start_id + F.col("_base") + F.col("_pos") + F.lit(1)).cast("long").alias("receipt_item_id"),
         "receipt_id",
         *delivered_item(F.col("_item")),
+    ).select(*ITEM_COLUMNS)
+
+
+def upsert_receipts(receipt_docs: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """Merged ``receipts`` and ``receipt_items`` after applying a delivery.
+
+    Items keep their ids where the receipt kept its exported version; replaced lists get
+    new ids after the largest existing one, in ``(file_name, line_no)`` then list order.
+    """
+    # Exported item ids are exactly 1..N, so the largest is the number of list elements.
+    n_items = receipt_docs.agg(
+        F.coalesce(F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0))), F.lit(0))
+    ).scalar()
+    out = apply_receipts(build_receipts(receipt_docs), build_receipt_items(receipt_docs), lines, n_items)
+    return {"receipts": out["receipts"].select(*RECEIPT_COLUMNS), "receipt_items": out["receipt_items"]}
+
+
+def delivered_receipt_docs(lines: DataFrame) -> DataFrame:
+    """Loadable delivered receipts: receipt columns, origin line and the parsed ``doc``."""
+    return ok_records(lines, "receipts").select("file_name", "line_no", *delivered_receipts(), "doc")
+
+
+def apply_receipts(
+    receipts: DataFrame, items: DataFrame, lines: DataFrame, start_id: Column | None = None
+) -> dict[str, DataFrame]:
+    """Apply delivered lines to receipts (with or without origin columns) and items.
+
+    ``start_id`` is the largest item id in use (default: computed from ``items``).
+    """
+    delivered = delivered_receipt_docs(lines)
+    merged = merge_receipts(receipts, delivered.drop("doc"))
+    prior = with_origin(receipts, 0).select(
+        F.col("receipt_id").alias("_p_receipt_id"), *[F.col(c).alias(f"_p_{c}") for c in ORIGIN]
     )
-    items = kept_items.select(*ITEM_COLUMNS).unionByName(new_items.select(*ITEM_COLUMNS))
-    return {"receipts": receipts, "receipt_items": items}
+    same = [F.col("receipt_id") == F.col("_p_receipt_id")] + [
+        F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ORIGIN
+    ]
+    changed = merged.join(prior, same, "left_anti")
+    winners = changed.filter(F.col("_src") == 1).select("receipt_id", "file_name", "line_no")
+    kept_items = items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
+    if start_id is None:
+        start_id = items.agg(F.coalesce(F.max("receipt_item_id"), F.lit(0))).scalar()
+    new_items = replaced_items(
+        winners, delivered.select("receipt_id", "file_name", "line_no", "doc"), start_id
+    )
+    return {
+        "receipts": merged,
+        "receipt_items": kept_items.select(*ITEM_COLUMNS).unionByName(new_items),
+    }
 
 
 def _all_rows_window():
@@ -213,19 +267,11 @@ def _all_rows_window():
 # ---------------------------------------------------------------- users and brands
 
 
-def _insert_new(base: DataFrame, delivered: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    new = delivered.join(base.select(key), key, "left_anti").withColumn(
-        "_order", _line_order()
-    )
-    first = keep_first(new.select(*columns, "_order"), [key], "_order").select(*columns)
-    return base.select(*columns).unionByName(first)
-
-
 def upsert_users(user_docs: DataFrame, lines: DataFrame) -> DataFrame:
     delivered = ok_records(lines, "users").select("file_name", "line_no", *delivered_users())
-    return _insert_new(build_users(user_docs), delivered, "user_id", USER_COLUMNS)
+    return merge_first(build_users(user_docs), delivered, "user_id", USER_COLUMNS).select(*USER_COLUMNS)
 
 
 def upsert_brands(brand_docs: DataFrame, lines: DataFrame) -> DataFrame:
     delivered = ok_records(lines, "brands").select("file_name", "line_no", *delivered_brands())
-    return _insert_new(build_brands(brand_docs), delivered, "barcode", BRAND_COLUMNS)
+    return merge_first(build_brands(brand_docs), delivered, "barcode", BRAND_COLUMNS).select(*BRAND_COLUMNS)

@@ -104,6 +104,18 @@ def parse_one(text: Column, kind: str = "OBJECT") -> Column:
     return F.when(ok, value)
 
 
+def parsed_once(v: Column) -> Column:
+    """Keep the optimizer from copying a parse into every expression that reads it.
+
+    Filters on values derived from a parsed record would otherwise be pushed below the
+    projection that parses it, each reference replaced by the whole parse, so one line
+    would be parsed dozens of times. An expression Spark treats as non-deterministic
+    (here one that always yields ``v``) is neither inlined into consumers nor crossed by
+    pushed-down filters.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), v)
+
+
 def _json_path(path: str) -> str:
     return "$" + "".join(f"['{p}']" for p in path.split("."))
 
@@ -252,8 +264,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     repaired = lines.filter(~is_blank("line")).select(
         "file_name", "line_no", "collection", clean_record("line").alias("record")
     )
-    doc = parse_one(F.col("record"))
-    withdoc = repaired.withColumn("doc", doc)
+    withdoc = repaired.withColumn("doc", parsed_once(parse_one(F.col("record"))))
     d, coll = F.col("doc"), F.col("collection")
     status = (
         F.when(d.isNull(), F.lit(STATUS_CORRUPT))

@@ -57,3 +57,13 @@ class Exports:
             path = jvm.org.apache.hadoop.fs.Path(table_path(self.source_dir, name))
             if not path.getFileSystem(hconf).exists(path):
                 raise FileNotFoundError(table_path(self.source_dir, name))
+
+
+def stream_path(source_dir: str, name: str) -> str:
+    """A path a file stream can read for one export table, file or folder alike.
+
+    The stream source needs a folder or a glob; a one-character class turns the table's
+    own path into a glob that matches only it.
+    """
+    path = table_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
