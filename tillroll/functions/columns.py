@@ -111,3 +111,40 @@ def months_between_starts(later: Column | str, earlier: Column | str) -> Column:
     return (
         (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
     ).cast("int")
+
+
+# ---------------------------------------------------------------- calendar anchors
+# Anchors such as "the month of the latest scan" are single values. They are fetched once
+# as literals so scan filters on them reach the Parquet reader (row groups outside the
+# range are skipped) and identical plan fragments stay identical, letting Spark reuse them.
+
+
+def utc_from_ms(ms: int):
+    import datetime as dt
+
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ms // 1000)
+
+
+def month_floor(t):
+    return t.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+
+
+def shift_months(t, months: int):
+    """Calendar months forward (negative: back), keeping the time, clamping the day."""
+    import calendar
+
+    index = t.year * 12 + (t.month - 1) + months
+    year, month = divmod(index, 12)
+    day = min(t.day, calendar.monthrange(year, month + 1)[1])
+    return t.replace(year=year, month=month + 1, day=day)
+
+
+def epoch_seconds(t) -> int:
+    import datetime as dt
+
+    return int((t - dt.datetime(1970, 1, 1)).total_seconds())
+
+
+def ts_literal(t) -> Column:
+    """A naive UTC datetime as a timestamp literal independent of the session zone."""
+    return F.timestamp_seconds(F.lit(epoch_seconds(t)))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 MAX_ROUNDS = 64
 
 
@@ -64,6 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     nodes = _sym(e).select("u").distinct()
+    shared_dir(edges.sparkSession)
     current = e.checkpoint()
     for _ in range(MAX_ROUNDS):
         current = small_star(large_star(current)).checkpoint()

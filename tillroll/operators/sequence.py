@@ -26,18 +26,13 @@ def exclusive_prefix_sum(
     running sum, and each range numbers its own rows in parallel.
     """
     o = F.col(order)
-    stats = df.agg(
-        F.min(o).alias("lo"),
-        F.max(o).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n_buckets = stats.select(
-        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    ).scalar()
-    span = hi - lo + F.lit(1)
-    bucket = ((o - lo).cast("decimal(38,0)") * n_buckets / span).cast("long")
+    # One small aggregate; its three values enter the plan as literals.
+    lo, hi, n = df.agg(F.min(o), F.max(o), F.count(F.lit(1))).first()
+    if n == 0:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    n_buckets = max(1, -(-n // rows_per_bucket))
+    span = hi - lo + 1
+    bucket = ((o - F.lit(lo)).cast("decimal(38,0)") * F.lit(n_buckets) / F.lit(span)).cast("long")
 
     keyed = df.withColumn("_bucket", bucket)
     totals = keyed.groupBy("_bucket").agg(F.sum(F.col(weight)).alias("_bucket_total"))

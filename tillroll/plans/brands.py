@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import (
     ITEM_NOT_FOUND,
     brand_name,
-    epoch_ms_to_ts,
+    epoch_seconds,
     first_word,
     informative_brand,
-    minus_months,
+    month_floor,
     month_start,
     recode_brand,
+    shift_months,
+    ts_literal,
+    utc_from_ms,
 )
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import rank_desc, top_one
@@ -29,25 +32,26 @@ def scan_ms() -> Column:
     return F.col("dateScanned").getField("$date")
 
 
-def latest_scan(receipt_docs: DataFrame) -> Column:
-    """The latest scan time over all receipts, as a scalar subquery (no collect)."""
-    return receipt_docs.agg(epoch_ms_to_ts(F.max(scan_ms()))).scalar()
+def latest_scan(receipt_docs: DataFrame):
+    """The latest scan time over all receipts (naive UTC datetime), or None.
 
-
-def latest_scan_month(receipt_docs: DataFrame) -> Column:
-    """First instant of the month holding the latest scan, as a scalar subquery."""
-    return receipt_docs.agg(month_start(epoch_ms_to_ts(F.max(scan_ms())))).scalar()
+    One small aggregate over a single column; the value then enters later plans as a
+    literal.
+    """
+    ms = receipt_docs.agg(F.max(scan_ms())).first()[0]
+    return None if ms is None else utc_from_ms(ms)
 
 
-def scanned_in(lo: Column, hi: Column | None = None) -> Column:
-    """Receipts scanned in ``[lo, hi)``, written on the raw epoch so the scan can use it.
+def scanned_in(lo, hi=None) -> Column:
+    """Receipts scanned in ``[lo, hi)`` (naive UTC datetimes), on the raw epoch.
 
     Scan time is the epoch rounded down to the second, so ``time >= lo`` exactly when
-    ``ms >= seconds(lo) * 1000`` and ``time < hi`` exactly when ``ms < seconds(hi) * 1000``.
+    ``ms >= seconds(lo) * 1000`` and ``time < hi`` exactly when ``ms < seconds(hi) * 1000``;
+    as literal bounds on a plain column they are pushed into the Parquet scan.
     """
-    cond = scan_ms() >= F.unix_seconds(lo) * F.lit(1000)
+    cond = scan_ms() >= F.lit(epoch_seconds(lo) * 1000)
     if hi is not None:
-        cond = cond & (scan_ms() < F.unix_seconds(hi) * F.lit(1000))
+        cond = cond & (scan_ms() < F.lit(epoch_seconds(hi) * 1000))
     return cond
 
 
@@ -104,8 +108,11 @@ def monthly_brand_ranking(
     receipt_docs: DataFrame, brand_docs: DataFrame, months: int = 2
 ) -> DataFrame:
     """Brand ranks in each of the ``months`` completed months before the latest scan's."""
-    m = latest_scan_month(receipt_docs)
-    recent = receipt_docs.filter(scanned_in(minus_months(m, months), m))
+    latest = latest_scan(receipt_docs)
+    if latest is None:
+        return rank_brands(brand_month_counts(receipt_docs.limit(0), brand_docs))
+    m = month_floor(latest)
+    recent = receipt_docs.filter(scanned_in(shift_months(m, -months), m))
     return rank_brands(brand_month_counts(recent, brand_docs))
 
 
@@ -118,15 +125,18 @@ def top_brands_month_over_month(
     (after recoding) each pair of rows is reported.
     """
     ranked = monthly_brand_ranking(receipt_docs, brand_docs, months=2)
-    m = latest_scan_month(receipt_docs)
+    latest = latest_scan(receipt_docs)
+    m = month_floor(latest) if latest is not None else None
+    recent_month = ts_literal(shift_months(m, -1)) if m else F.lit(None).cast("timestamp")
+    previous_month = ts_literal(shift_months(m, -2)) if m else F.lit(None).cast("timestamp")
     recent = ranked.filter(
-        (F.col("scanned_month") == minus_months(m, 1)) & (F.col("rk") <= k)
+        (F.col("scanned_month") == recent_month) & (F.col("rk") <= k)
     ).select(
         "brand_name",
         F.col("rk").alias("recent_month_rank"),
         F.col("receipt_count").alias("recent_month_receipt_count"),
     )
-    previous = ranked.filter(F.col("scanned_month") == minus_months(m, 2)).select(
+    previous = ranked.filter(F.col("scanned_month") == previous_month).select(
         "brand_name",
         F.col("rk").alias("previous_month_rank"),
         F.col("receipt_count").alias("previous_month_receipt_count"),
@@ -180,8 +190,12 @@ def recent_users(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6)
         F.col("createdDate").getField("$date").alias("_created"),
     )
     first = keep_first(raw, ["user_id"], "export_seq")
-    since = minus_months(latest_scan(receipt_docs), months)
-    return first.filter(epoch_ms_to_ts("_created") >= since).select("user_id")
+    latest = latest_scan(receipt_docs)
+    if latest is None:
+        return first.limit(0).select("user_id")
+    since = epoch_seconds(shift_months(latest, -months)) * 1000
+    # created (whole seconds) >= since  <=>  created_ms >= since_ms, since is whole seconds
+    return first.filter(F.col("_created") >= F.lit(since)).select("user_id")
 
 
 def cohort_lines(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import epoch_ms_to_ts
+from tillroll.session import shared_dir
 from tillroll.operators.sequence import exclusive_prefix_sum
 from tillroll.plans.model import (
     BRAND_COLUMNS,
@@ -199,6 +200,11 @@ def replaced_items(
     ordered = lists.join(files, "file_name").withColumn(
         "_order", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("line_no")
     )
+    # The numbering reads its input three times (range, totals, running sums); the input
+    # derives from parsing and merging the delivery, so it is written once to the shared
+    # checkpoint folder instead of being recomputed. It holds only replaced receipts.
+    shared_dir(ordered.sparkSession)
+    ordered = ordered.checkpoint()
     based = exclusive_prefix_sum(ordered, "_order", "_n", "_base")
     return based.select(
         "receipt_id", "_base", F.posexplode("_items").alias("_pos", "_item")

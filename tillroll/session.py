@@ -21,6 +21,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _REQUIRED.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    shared_dir(spark)
     return spark
 
 
