@@ -235,9 +235,9 @@ def repair_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def classify_delivery_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every record line; writes ok records to staging, the rest to quarantine."""
     x = _exports(spark, source_dir)
-    classified = D.parsed_lines(x.lines)
-    S.write_staging_and_quarantine(classified, session.output_dir(spark, "delivery"))
-    return classified.select("file_name", "line_no", "collection", "status", "record_id")
+    root = session.output_dir(spark, "delivery")
+    S.write_staging_and_quarantine(D.parsed_lines(x.lines), root)
+    return S.read_classified(spark, root)
 
 
 def dq_malformed_json(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,16 +275,28 @@ def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge delivered receipts; publishes receipts and items as one new version."""
+    """Merge delivered receipts; publishes receipts and items as one new version.
+
+    The delivery is parsed once (its loadable receipts are checkpointed); the merged
+    receipts are written with their provenance (``_src``, ``file_name``, ``line_no``) and
+    the item replacement is derived from that written table.
+    """
     x = _exports(spark, source_dir)
-    merged = MG.upsert_receipts(x.receipts, x.lines)
     store = S.VersionedStore(spark, session.output_dir(spark, "merged_receipts"))
-    version = store.publish(merged)
+    version = store.new_version()
+    base = M.build_receipts(x.receipts)
+    delivered = MG.delivered_receipt_docs(x.lines).checkpoint()
+    merged = store.write_table(version, "receipts", MG.merge_receipts(base, delivered.drop("doc")))
+    items = MG.items_after(
+        base, merged, M.build_receipt_items(x.receipts), delivered, MG.exported_item_count(x.receipts)
+    )
+    store.write_table(version, "receipt_items", items)
+    store.publish({}, version=version)
     S.write_staging_and_quarantine(
         D.parsed_lines(x.lines.filter("collection = 'receipts'")),
         session.output_dir(spark, "delivery_receipts"),
     )
-    return store.read("receipts", version)
+    return store.read("receipts", version).select(*M.RECEIPT_COLUMNS)
 
 
 def upsert_users_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:

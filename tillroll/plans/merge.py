@@ -221,11 +221,10 @@ def upsert_receipts(receipt_docs: DataFrame, lines: DataFrame) -> dict[str, Data
     Items keep their ids where the receipt kept its exported version; replaced lists get
     new ids after the largest existing one, in ``(file_name, line_no)`` then list order.
     """
-    # Exported item ids are exactly 1..N, so the largest is the number of list elements.
-    n_items = receipt_docs.agg(
-        F.coalesce(F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0))), F.lit(0))
-    ).scalar()
-    out = apply_receipts(build_receipts(receipt_docs), build_receipt_items(receipt_docs), lines, n_items)
+    out = apply_receipts(
+        build_receipts(receipt_docs), build_receipt_items(receipt_docs), lines,
+        exported_item_count(receipt_docs),
+    )
     return {"receipts": out["receipts"].select(*RECEIPT_COLUMNS), "receipt_items": out["receipt_items"]}
 
 
@@ -234,22 +233,27 @@ def delivered_receipt_docs(lines: DataFrame) -> DataFrame:
     return ok_records(lines, "receipts").select("file_name", "line_no", *delivered_receipts(), "doc")
 
 
-def apply_receipts(
-    receipts: DataFrame, items: DataFrame, lines: DataFrame, start_id: Column | None = None
-) -> dict[str, DataFrame]:
-    """Apply delivered lines to receipts (with or without origin columns) and items.
+def items_after(
+    prior: DataFrame,
+    merged: DataFrame,
+    items: DataFrame,
+    delivered: DataFrame,
+    start_id: Column | None = None,
+) -> DataFrame:
+    """Item rows after a merge: unchanged receipts keep theirs, receipts whose winning
+    version changed lose theirs, and winners from the delivery bring their lists.
 
-    ``start_id`` is the largest item id in use (default: computed from ``items``).
+    ``prior``/``merged`` are receipts before/after (origin columns optional before);
+    ``delivered`` has ``receipt_id, file_name, line_no, doc``; ``start_id`` is the largest
+    item id in use (default: computed from ``items``).
     """
-    delivered = delivered_receipt_docs(lines)
-    merged = merge_receipts(receipts, delivered.drop("doc"))
-    prior = with_origin(receipts, 0).select(
+    before = with_origin(prior, 0).select(
         F.col("receipt_id").alias("_p_receipt_id"), *[F.col(c).alias(f"_p_{c}") for c in ORIGIN]
     )
     same = [F.col("receipt_id") == F.col("_p_receipt_id")] + [
         F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ORIGIN
     ]
-    changed = merged.join(prior, same, "left_anti")
+    changed = merged.join(before, same, "left_anti")
     winners = changed.filter(F.col("_src") == 1).select("receipt_id", "file_name", "line_no")
     kept_items = items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
     if start_id is None:
@@ -257,12 +261,31 @@ def apply_receipts(
     new_items = replaced_items(
         winners, delivered.select("receipt_id", "file_name", "line_no", "doc"), start_id
     )
+    return kept_items.select(*ITEM_COLUMNS).unionByName(new_items)
+
+
+def apply_receipts(
+    receipts: DataFrame, items: DataFrame, lines: DataFrame, start_id: Column | None = None
+) -> dict[str, DataFrame]:
+    """Apply delivered lines to receipts (with or without origin columns) and items."""
+    delivered = delivered_receipt_docs(lines)
+    merged = merge_receipts(receipts, delivered.drop("doc"))
     return {
         "receipts": merged,
-        "receipt_items": kept_items.select(*ITEM_COLUMNS).unionByName(new_items),
+        "receipt_items": items_after(receipts, merged, items, delivered, start_id),
     }
 
 
+def exported_item_count(receipt_docs: DataFrame) -> Column:
+    """Largest exported item id: ids are exactly 1..N, so N, the number of list elements."""
+    return receipt_docs.agg(
+        F.coalesce(
+            F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0))),
+            F.lit(0),
+        )
+    ).scalar()
+
+
 def _all_rows_window():
     # Used only on the table of delivered file names: one row per file, a small table.
     from pyspark.sql import Window

@@ -183,42 +183,44 @@ def to_boolean(x: Column) -> Column:
     )
 
 
-def _field_spec(scope: str) -> Column:
-    """The typed fields of a scope as an array of ``(f, k)`` structs, ``k`` in
-    ``int``/``dec``/``bool``."""
+def _typed_fields(scope: str) -> list[tuple[str, str]]:
     pairs = [(f, "int") for f in INTEGER_FIELDS.get(scope, [])]
     pairs += [(f, "dec") for f in DECIMAL_FIELDS.get(scope, [])]
     pairs += [(f, "bool") for f in BOOLEAN_FIELDS.get(scope, [])]
-    return F.array(*[F.struct(F.lit(f).alias("f"), F.lit(k).alias("k")) for f, k in pairs])
+    return pairs
 
 
-def _values_ok(v: Column, scope: str) -> Column:
-    """All typed fields of one object convert. One compact higher-order check over a
-    field list keeps the generated code small however many fields are checked."""
-    if not (INTEGER_FIELDS.get(scope) or DECIMAL_FIELDS.get(scope) or BOOLEAN_FIELDS.get(scope)):
-        return F.lit(True)
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
+def _struct_type(scope: str) -> str:
+    """A struct of the scope's typed fields, each kept as a VARIANT."""
+    return "struct<" + ",".join(f"`{f}`:variant" for f, _ in _typed_fields(scope)) + ">"
+
+
+_CHECKS = {"int": integer_ok, "dec": decimal_ok, "bool": boolean_ok}
 
-    def ok(p: Column) -> Column:
-        x = F.try_element_at(fields, p.getField("f"))
-        k = p.getField("k")
-        return (
-            F.when(k == F.lit("int"), integer_ok(x))
-            .when(k == F.lit("dec"), decimal_ok(x))
-            .otherwise(boolean_ok(x))
-        )
 
-    return F.coalesce(F.forall(_field_spec(scope), ok), F.lit(True))
+def _fields_ok(fields: Column, scope: str) -> Column:
+    out = F.lit(True)
+    for f, kind in _typed_fields(scope):
+        out = out & _CHECKS[kind](fields.getField(f))
+    return out
+
+
+def _values_ok(v: Column, scope: str) -> Column:
+    """All typed fields of one object convert. Only those fields are extracted, in one
+    cast to a struct, so an object's other fields are never copied."""
+    if not _typed_fields(scope):
+        return F.lit(True)
+    return F.coalesce(_fields_ok(F.try_variant_get(v, "$", _struct_type(scope)), scope), F.lit(True))
 
 
 def values_ok(v: Column, collection: Column) -> Column:
     """Every typed field of the record (item fields included) holds a convertible value."""
     items = F.coalesce(
-        F.try_variant_get(v, "$.rewardsReceiptItemList", "array<variant>"),
-        F.array().cast("array<variant>"),
+        F.try_variant_get(v, "$.rewardsReceiptItemList", f"array<{_struct_type('items')}>"),
+        F.array().cast(f"array<{_struct_type('items')}>"),
     )
-    receipts_ok = _values_ok(v, "receipts") & F.forall(
-        items, lambda it: _values_ok(it, "items")
+    receipts_ok = _values_ok(v, "receipts") & F.coalesce(
+        F.forall(items, lambda it: F.coalesce(_fields_ok(it, "items"), F.lit(True))), F.lit(True)
     )
     return (
         F.when(collection == "receipts", receipts_ok)
@@ -242,9 +244,24 @@ def keys_present(v: Column, collection: Column) -> Column:
 # ---------------------------------------------------------------- line tables
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster before per-line parsing when the scan is narrow.
+
+    Parsing and checking JSON is CPU work per line. A delivery read from few large row
+    groups yields few partitions, so it is redistributed round-robin to the default
+    parallelism; a wide scan (the normal case at scale) is left as it is, adding no
+    shuffle.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
+
 def repair_export_lines(lines: DataFrame) -> DataFrame:
     """One row per record line: cleaned text and whether it is exactly one JSON object."""
-    kept = lines.filter(~is_blank("line"))
+    kept = spread(lines).filter(~is_blank("line"))
     record = clean_record("line")
     return kept.select(
         "file_name",
@@ -261,7 +278,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     ``missing_key`` (a required key absent or null), ``bad_value`` (a typed field that
     cannot convert) and ``ok``.
     """
-    repaired = lines.filter(~is_blank("line")).select(
+    repaired = spread(lines).filter(~is_blank("line")).select(
         "file_name", "line_no", "collection", clean_record("line").alias("record")
     )
     withdoc = repaired.withColumn("doc", parsed_once(parse_one(F.col("record"))))
@@ -301,7 +318,7 @@ def malformed_json(lines: DataFrame) -> DataFrame:
         .when(parse_one(clean_record("line")).isNotNull(), F.lit("repairable"))
         .otherwise(F.lit("corrupt"))
     )
-    return lines.groupBy("collection", status.alias("status")).agg(
+    return spread(lines).groupBy("collection", status.alias("status")).agg(
         F.count(F.lit(1)).alias("line_count")
     )
 
