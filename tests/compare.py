@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result, as multisets of rows."""
+"""Compare a Spark result with the rows a DuckDB query gives, as multisets."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ SQL_DIR = Path(tillroll.plans.__file__).parent
 TABLES = ("user_docs", "brand_docs", "receipt_docs", "export_lines")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -54,7 +54,7 @@ def diff(spark_df, source_dir: str, name: str, limit: int = 5) -> str | None:
     """None when equal; else a short description of the first differences."""
     got = rows(spark_df.collect())
     con = duck(source_dir)
-    res = con.execute(reference_sql(name))
+    res = con.execute(duckdb_sql(name))
     cols = [d[0] for d in res.description]
     want = rows(res.fetchall())
     if list(spark_df.columns) != cols:

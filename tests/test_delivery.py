@@ -6,7 +6,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests import delivery_reference as R
+from tests import delivery_rules as R
 from tillroll.sources import delivery as D
 
 # Made-up delivery lines for the test, one file per framing plus defects.

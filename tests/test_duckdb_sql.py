@@ -1,4 +1,4 @@
-"""Every query with a reference SQL file gives the same rows as DuckDB on it."""
+"""Every query with a DuckDB SQL file gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -11,12 +11,12 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, sf001, name):
+def test_matches_duckdb(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert diff(df, sf001, name) is None, diff(df, sf001, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_on_odd_rows(spark, odd, name):
+def test_matches_duckdb_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert diff(df, odd, name) is None, diff(df, odd, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests import delivery_reference as R
+from tests import delivery_rules as R
 from tests.compare import norm
 from tillroll.plans import merge as MG
 from tillroll.sources.docs import Exports

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests import delivery_reference as R
+from tests import delivery_rules as R
 from tests.compare import key, norm
 from tillroll import jobs
 from tillroll.plans import merge as MG

@@ -1,4 +1,4 @@
--- DuckDB reference SQL over the export tables (views named user_docs, brand_docs,
+-- DuckDB SQL stating this query's result over the export tables (views user_docs, brand_docs,
 -- receipt_docs, export_lines). Used by the tests to check the Spark job.
 WITH receipts AS (
   SELECT _id."$oid" AS receipt_id, "userId" AS user_id,

@@ -108,7 +108,7 @@ def parsed_once(v: Column) -> Column:
     """Keep the optimizer from copying a parse into every expression that reads it.
 
     Filters on values derived from a parsed record would otherwise be pushed below the
-    projection that parses it, each reference replaced by the whole parse, so one line
+    projection that parses it, each use replaced by the whole parse, so one line
     would be parsed dozens of times. An expression Spark treats as non-deterministic
     (here one that always yields ``v``) is neither inlined into consumers nor crossed by
     pushed-down filters.
