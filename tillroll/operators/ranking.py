@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 
 def rank_desc(
-    df: DataFrame, partition: Sequence[str], value: str, out: str = "rk"
+    df: DataFrame,
+    partition: Sequence[str],
+    value: str,
+    out: str = "rk",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = SQL ``rank()`` within ``partition`` ordered by ``value`` descending.
 
@@ -20,7 +26,15 @@ def rank_desc(
     group, and its running sum is the rank. The histogram is joined back on
     ``(group, value)``; AQE broadcasts it or splits the hot ``value = 1`` key.
     ``value`` must not be NULL.
+
+    The input is read twice (histogram and join back). Inputs here are aggregates, far
+    smaller than the data they summarise, so the input is checkpointed once to the shared
+    folder rather than recomputed from the raw scans; set ``materialize=False`` for an
+    input that is cheap to recompute.
     """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     keys = [*partition, value]
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     higher = Window.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(
