@@ -30,7 +30,9 @@ def exclusive_prefix_sum(
     lo, hi, n = df.agg(F.min(o), F.max(o), F.count(F.lit(1))).first()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
-    n_buckets = max(1, -(-n // rows_per_bucket))
+    # Enough ranges for rows_per_bucket each, and at least one per core of the cluster.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(-(-n // rows_per_bucket), min(parallelism, n))
     span = hi - lo + 1
     bucket = ((o - F.lit(lo)).cast("decimal(38,0)") * F.lit(n_buckets) / F.lit(span)).cast("long")
 
