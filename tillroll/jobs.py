@@ -22,6 +22,7 @@ from tillroll.sources import delivery as D
 from tillroll.sources import sinks as S
 from tillroll.sources.docs import Exports
 from tillroll.streaming import deliveries as ST
+from tillroll.streaming import status_state as SS
 
 
 def _exports(spark: SparkSession, source_dir: str) -> Exports:
@@ -413,8 +414,10 @@ def stream_monthly_brand_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_receipt_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status counts kept current by a stream whose per-receipt versions live in Spark's
+    state store; each micro-batch costs in proportion to its own lines."""
     x = _exports(spark, source_dir)
-    job = ST.ReceiptStatusCounts(spark, _stream_root(spark, "receipt_status_counts", source_dir), x.receipts)
+    job = SS.StatusCountStream(spark, _stream_root(spark, "receipt_status_counts", source_dir), x.receipts)
     return job.counts(job.run(_delivery_stream(spark, x)))
 
 

@@ -252,6 +252,8 @@ def spread(lines: DataFrame) -> DataFrame:
     parallelism; a wide scan (the normal case at scale) is left as it is, adding no
     shuffle.
     """
+    if lines.isStreaming:
+        return lines
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines

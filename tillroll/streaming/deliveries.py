@@ -9,8 +9,9 @@ late: there is no watermark.
 
 * ``DeliveryIngest``      - merges users, brands, receipts and items; quarantines lines.
 * ``BrandMonthCounts``    - item lines per scan month and brand of first-seen receipts.
-* ``ReceiptStatusCounts`` - receipts per status, each receipt at its current version.
 * ``LateReceipts``        - receipts scanned over a week before the stream's high water.
+
+Receipt status counts use Spark's per-key state store instead (``status_state``).
 """
 
 from __future__ import annotations
@@ -236,31 +237,6 @@ class BrandMonthCounts(StreamJob):
         )
 
 
-# ---------------------------------------------------------------- status counts
-
-
-class ReceiptStatusCounts(StreamJob):
-    """Receipts per status with each receipt at its current version."""
-
-    def __init__(self, spark: SparkSession, root: str, receipt_docs: DataFrame):
-        super().__init__(spark, root)
-        self.receipt_docs = receipt_docs
-
-    def initial(self):
-        return {"receipts": MG.with_origin(build_receipts(self.receipt_docs), 0)}
-
-    def apply(self, batch, prev, version):
-        delivered = MG.delivered_receipt_docs(batch).drop("doc")
-        return {"receipts": MG.merge_receipts(self.store.carry("receipts", prev), delivered)}
-
-    def counts(self, version: int) -> DataFrame:
-        return (
-            self.store.carry("receipts", version)
-            .groupBy("rewards_receipt_status")
-            .agg(F.count(F.lit(1)).alias("receipt_count"))
-        )
-
-
 # ---------------------------------------------------------------- late receipts
 
 
