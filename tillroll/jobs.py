@@ -433,3 +433,16 @@ def incremental_brand_ranking_refresh(spark: SparkSession, source_dir: str) -> D
     x = _exports(spark, source_dir)
     table = _stream_root(spark, "brand_ranking_table", source_dir)
     return INC.refresh_ranking(spark, x.receipts, x.brands, x.lines, table)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def category_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return B.category_spend_by_month(x.receipts, x.brands)
+
+
+def state_receipt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return R.state_receipt_summary(x.users, x.receipts)

@@ -280,3 +280,20 @@ def top_catalogue_brand_by_transactions(
         "transaction_count",
         months,
     )
+
+
+def category_spend_by_month(receipt_docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
+    """Matched item lines and their final-price total per scan month and catalogue
+    category (a matched brand without a category forms its own NULL group)."""
+    lines = item_lines(receipt_docs, ["receipt_id", "scanned_date"], ["barcode", "final_price"]).filter(
+        F.col("barcode").isNotNull()
+    )
+    cat = catalogue(brand_docs, ["category"])
+    return (
+        lines.join(cat, "barcode")
+        .groupBy(month_start("scanned_date").alias("scanned_month"), "category")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("final_price").alias("total_final_price"),
+        )
+    )

@@ -208,3 +208,30 @@ def processing_latency_by_month(receipt_docs: DataFrame) -> DataFrame:
         F.col("max_latency_seconds").cast("long").alias("max_latency_seconds"),
         "late_count",
     )
+
+
+def state_receipt_summary(user_docs: DataFrame, receipt_docs: DataFrame) -> DataFrame:
+    """Receipts, distinct active users and spend per user state and scan month.
+
+    Receipts are reduced to ``(user, month)`` totals before joining the users, so the one
+    user holding a tenth of all receipts reaches the join as one row per month.
+    """
+    per_user_month = (
+        receipt_docs.select(
+            F.col("userId").alias("user_id"),
+            month_start(date_field("dateScanned")).alias("scanned_month"),
+            decimal_text("totalSpent", 0.0).alias("_total"),
+        )
+        .groupBy("user_id", "scanned_month")
+        .agg(F.count(F.lit(1)).alias("_receipts"), F.sum("_total").alias("_spent"))
+    )
+    users = build_users(user_docs).select("user_id", "state")
+    return (
+        per_user_month.join(users, "user_id")
+        .groupBy("state", "scanned_month")
+        .agg(
+            F.sum("_receipts").alias("receipt_count"),
+            F.count(F.lit(1)).alias("active_users"),
+            F.sum("_spent").alias("total_spent"),
+        )
+    )
