@@ -20,6 +20,7 @@ from tillroll.plans import merge as MG
 from tillroll.sources import delivery as D
 from tillroll.sources.docs import Exports
 from tillroll.streaming import deliveries as ST
+from tillroll.streaming.brand_state import BrandCountStream
 from tillroll.streaming.status_state import StatusCountStream
 
 
@@ -116,7 +117,7 @@ def test_restart_gives_same_result(spark, sf001, job_name):
         def make():
             return {
                 "ingest": lambda: ST.DeliveryIngest(spark, root, x),
-                "brands": lambda: ST.BrandMonthCounts(spark, root, x.brands),
+                "brands": lambda: BrandCountStream(spark, root, x.brands),
                 "status": lambda: StatusCountStream(spark, root, x.receipts),
                 "late": lambda: ST.LateReceipts(spark, root),
             }[job_name]()

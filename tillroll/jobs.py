@@ -21,6 +21,7 @@ from tillroll.plans import receipts as R
 from tillroll.sources import delivery as D
 from tillroll.sources import sinks as S
 from tillroll.sources.docs import Exports
+from tillroll.streaming import brand_state as BS
 from tillroll.streaming import deliveries as ST
 from tillroll.streaming import status_state as SS
 
@@ -408,8 +409,10 @@ def stream_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_brand_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand line counts kept current by a stream whose per-receipt choice lives in
+    Spark's state store."""
     x = _exports(spark, source_dir)
-    job = ST.BrandMonthCounts(spark, _stream_root(spark, "brand_month_counts", source_dir), x.brands)
+    job = BS.BrandCountStream(spark, _stream_root(spark, "brand_month_counts", source_dir), x.brands)
     return job.counts(job.run(_delivery_stream(spark, x)))
 
 

@@ -8,10 +8,11 @@ checkpoint for progress. State merges are maxima or minima under a total order o
 late: there is no watermark.
 
 * ``DeliveryIngest``      - merges users, brands, receipts and items; quarantines lines.
-* ``BrandMonthCounts``    - item lines per scan month and brand of first-seen receipts.
 * ``LateReceipts``        - receipts scanned over a week before the stream's high water.
 
-Receipt status counts use Spark's per-key state store instead (``status_state``).
+Receipt status counts (``status_state``) and brand line counts (``brand_state``) keep
+per-receipt state in Spark's state store instead, so their batches cost in proportion to
+the batch.
 """
 
 from __future__ import annotations
@@ -166,77 +167,6 @@ class DeliveryIngest(StreamJob):
         )
 
 
-# ---------------------------------------------------------------- brand counts
-
-
-class BrandMonthCounts(StreamJob):
-    """Item lines per scan month and brand over delivered receipts, each receipt once at
-    its first loadable line. State: the chosen line per receipt and its brand lines."""
-
-    def __init__(self, spark: SparkSession, root: str, brand_docs: DataFrame):
-        super().__init__(spark, root)
-        self.brand_docs = brand_docs
-
-    def initial(self):
-        empty_chosen = self.spark.createDataFrame(
-            [], "receipt_id string, file_name string, line_no long"
-        )
-        empty_lines = self.spark.createDataFrame(
-            [], "receipt_id string, scanned_month timestamp, brand_name string"
-        )
-        return {"chosen": empty_chosen, "lines": empty_lines}
-
-    def apply(self, batch, prev, version):
-        s = self.store
-        docs = _ok(batch, "receipts").select(
-            get(F.col("doc"), "_id.$oid").alias("receipt_id"), "file_name", "line_no", "doc"
-        )
-        first = docs.groupBy("receipt_id").agg(
-            F.min_by(F.struct("file_name", "line_no", "doc"), F.struct("file_name", "line_no")).alias("_c")
-        ).select("receipt_id", "_c.file_name", "_c.line_no", "_c.doc")
-        chosen = s.carry("chosen", prev)
-        # A candidate wins if its receipt is new, or it comes before the chosen line.
-        winners = (
-            first.join(chosen.withColumnRenamed("file_name", "_f").withColumnRenamed("line_no", "_l"),
-                       "receipt_id", "left")
-            .filter(F.col("_f").isNull() | (F.struct("file_name", "line_no") < F.struct("_f", "_l")))
-            .select("receipt_id", "file_name", "line_no", "doc")
-        )
-        items = winners.select(
-            "receipt_id",
-            month_start(epoch_ms_to_ts(get(F.col("doc"), "dateScanned.$date", "bigint"))).alias("scanned_month"),
-            F.posexplode(
-                F.coalesce(
-                    F.try_variant_get(F.col("doc"), "$.rewardsReceiptItemList", "array<variant>"),
-                    F.array().cast("array<variant>"),
-                )
-            ).alias("item_no", "_item"),
-        ).select(
-            "receipt_id",
-            "scanned_month",
-            "item_no",
-            get(F.col("_item"), "barcode").alias("barcode"),
-            get(F.col("_item"), "description").alias("description"),
-        )
-        names = catalogue(self.brand_docs, ["name"])
-        new_lines = lookup(items, names, "barcode", "barcode", ["receipt_id", "item_no"]).select(
-            "receipt_id", "scanned_month", brand_name("name", "description").alias("brand_name")
-        )
-        replaced = winners.select("receipt_id")
-        lines = s.carry("lines", prev).join(replaced, "receipt_id", "left_anti").unionByName(new_lines)
-        chosen = chosen.join(replaced, "receipt_id", "left_anti").unionByName(
-            winners.select("receipt_id", "file_name", "line_no")
-        )
-        return {"chosen": chosen, "lines": lines}
-
-    def counts(self, version: int) -> DataFrame:
-        return (
-            self.store.carry("lines", version)
-            .groupBy("scanned_month", "brand_name")
-            .agg(F.count(F.lit(1)).alias("line_count"))
-        )
-
-
 # ---------------------------------------------------------------- late receipts
 
 
