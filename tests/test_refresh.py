@@ -77,3 +77,15 @@ def test_fact_table_is_replaced(spark, sf001):
     first = jobs.build_item_brand_fact(spark, sf001).count()
     assert jobs.build_item_brand_fact(spark, sf001).count() == first
     assert jobs.build_item_brand_fact(spark, sf001).filter(F.col("matched") & F.col("category").isNull()).count() >= 0
+
+
+def test_views_read_one_published_version(spark, sf001):
+    from tillroll.sources.sinks import register_views
+
+    root = tempfile.mkdtemp(prefix="model-")
+    counts, version = RF.load_model(spark, Exports(spark, sf001), root)
+    assert register_views(VersionedStore(spark, root), RF.MODEL_TABLES) == version
+    n = spark.sql(
+        "SELECT count(*) AS n FROM receipts r JOIN receipt_items i ON i.receipt_id = r.receipt_id"
+    ).first().n
+    assert n == counts.filter("table_name = 'receipt_items'").first().row_count
