@@ -47,11 +47,13 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Every edge points from a leaf to a root, and every leaf has one root."""
-    parents = edges.select(F.col("v").alias("u")).distinct()
-    if not parents.join(edges.select("u"), "u", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("u").count().filter(F.col("count") > 1).isEmpty()
+    """Every edge points from a leaf to a root, and every leaf has one root (one job)."""
+    srcs = edges.select("u").distinct()
+    parent_is_child = edges.select(F.col("v").alias("u")).join(srcs, "u", "left_semi")
+    two_parents = edges.groupBy("u").count().filter(F.col("count") > 1)
+    return parent_is_child.select(F.lit(1).alias("x")).unionByName(
+        two_parents.select(F.lit(1).alias("x"))
+    ).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
