@@ -7,7 +7,7 @@ checkpoint for progress. State merges are maxima or minima under a total order o
 ``(file_name, line_no)``, so replays are harmless and no line is dropped for arriving
 late: there is no watermark.
 
-* ``DeliveryIngest``      - merges users, brands, receipts and items; quarantines lines.
+* ``DeliveryIngest``      - accepts or quarantines lines; the model is merge-on-read.
 * ``LateReceipts``        - receipts scanned over a week before the stream's high water.
 
 Receipt status counts (``status_state``) and brand line counts (``brand_state``) keep
@@ -20,19 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import brand_name, epoch_ms_to_ts, month_start
-from tillroll.operators.lookup import lookup
+from tillroll.functions.columns import epoch_ms_to_ts
 from tillroll.plans import merge as MG
-from tillroll.plans.model import (
-    BRAND_COLUMNS,
-    RECEIPT_COLUMNS,
-    USER_COLUMNS,
-    build_brands,
-    build_receipt_items,
-    build_receipts,
-    build_users,
-    catalogue,
-)
 from tillroll.sources.delivery import STATUS_OK, get, parsed_lines
 from tillroll.sources.docs import Exports
 from tillroll.streaming.state import BatchStateStore
@@ -98,67 +87,70 @@ def _ok(batch: DataFrame, collection: str) -> DataFrame:
 
 
 class DeliveryIngest(StreamJob):
-    """Keeps the model tables current with every delivered line, quarantining the rest."""
+    """Keeps the model current with every delivered line, quarantining the rest.
+
+    Each micro-batch only classifies its lines and appends two small tables under its
+    batch version: the loadable lines (cleaned text) and the quarantined ones. The model
+    is merge-on-read: the export tables plus every accepted line, combined by the batch
+    merge rules (:mod:`tillroll.plans.merge`). Those rules are maxima and minima under a
+    total order, so applying them once at read time equals applying them batch by batch,
+    and a batch costs in proportion to its own lines.
+    """
 
     def __init__(self, spark: SparkSession, root: str, exports: Exports):
         super().__init__(spark, root)
         self.exports = exports
 
-    def initial(self):
-        x = self.exports
-        return {
-            "users": MG.with_origin(build_users(x.users), 0),
-            "brands": MG.with_origin(build_brands(x.brands), 0),
-            "receipts": MG.with_origin(build_receipts(x.receipts), 0),
-            "receipt_items": build_receipt_items(x.receipts),
-        }
-
     def apply(self, batch, prev, version):
-        s = self.store
         parsed = parsed_lines(batch)
+        accepted = parsed.filter(F.col("status") == STATUS_OK).select(
+            "file_name", "line_no", "collection", F.col("record").alias("line")
+        )
         quarantine = parsed.filter(F.col("status") != STATUS_OK).select(
             "file_name", "line_no", "collection", "status", "record_id", "record"
         )
-        users = MG.merge_first(
-            s.carry("users", prev),
-            _ok(batch, "users").select("file_name", "line_no", *MG.delivered_users()),
-            "user_id",
-            USER_COLUMNS,
-        )
-        brands = MG.merge_first(
-            s.carry("brands", prev),
-            _ok(batch, "brands").select("file_name", "line_no", *MG.delivered_brands()),
-            "barcode",
-            BRAND_COLUMNS,
-        )
-        merged = MG.apply_receipts(s.carry("receipts", prev), s.carry("receipt_items", prev), batch)
+        return {"accepted": accepted, "quarantine": quarantine}
+
+    def _union(self, table: str, version: int) -> DataFrame | None:
+        out = None
+        for v in self.store.versions():
+            if 0 < v <= version:
+                part = self.store.read(table, v)
+                out = part if out is None else out.unionByName(part)
+        return out
+
+    def accepted_lines(self, version: int) -> DataFrame:
+        lines = self._union("accepted", version)
+        if lines is None:
+            return self.exports.lines.limit(0)
+        return lines
+
+    def model(self, version: int) -> dict[str, DataFrame]:
+        """The model tables as of a batch version (merge-on-read)."""
+        x, lines = self.exports, self.accepted_lines(version)
         return {
-            "users": users,
-            "brands": brands,
-            "receipts": merged["receipts"],
-            "receipt_items": merged["receipt_items"],
-            "quarantine": quarantine,
+            "users": MG.upsert_users(x.users, lines),
+            "brands": MG.upsert_brands(x.brands, lines),
+            **MG.upsert_receipts(x.receipts, lines),
         }
 
     def summary(self, version: int) -> DataFrame:
         """Rows per model table and quarantined lines per collection."""
-        s = self.store
-        quarantined = None
-        for v in s.versions():
-            if v == 0:
-                continue
-            q = s.read("quarantine", v).select("collection", "file_name", "line_no")
-            quarantined = q if quarantined is None else quarantined.unionByName(q)
+        model = self.model(version)
         counts = None
-        for collection, table in (("users", "users"), ("brands", "brands"), ("receipts", "receipts")):
-            part = s.carry(table, version).agg(
+        for collection in ("users", "brands", "receipts"):
+            part = model[collection].agg(
                 F.lit(collection).alias("collection"), F.count(F.lit(1)).alias("model_rows")
             )
             counts = part if counts is None else counts.unionByName(part)
+        quarantined = self._union("quarantine", version)
         if quarantined is None:
             return counts.withColumn("quarantined_lines", F.lit(0).cast("long"))
-        q_counts = quarantined.distinct().groupBy("collection").agg(
-            F.count(F.lit(1)).alias("quarantined_lines")
+        q_counts = (
+            quarantined.select("collection", "file_name", "line_no")
+            .distinct()
+            .groupBy("collection")
+            .agg(F.count(F.lit(1)).alias("quarantined_lines"))
         )
         return counts.join(q_counts, "collection", "left").select(
             "collection",
