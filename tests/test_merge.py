@@ -65,3 +65,11 @@ def test_upsert_items_match_rules(spark, source):
     assert sorted((tuple(norm(v) for v in r) for r in got), key=key) == [tuple(norm(v) for v in r) for r in want]
     ids = [r[0] for r in items.select("receipt_item_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1)) or len(set(ids)) == len(ids)
+
+
+def test_receipt_job_publishes_the_merge(spark, sf001):
+    from tillroll import jobs
+
+    got = jobs.upsert_receipts_from_delivery(spark, sf001).collect()
+    x = Exports(spark, sf001)
+    assert _norm(got) == _norm(MG.upsert_receipts(x.receipts, x.lines)["receipts"].collect())

@@ -279,7 +279,7 @@ def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge delivered receipts; publishes receipts and items as one new version.
 
-    The delivery is parsed once (its loadable receipts are checkpointed); the merged
+    The delivery is parsed once (its classified receipt lines are checkpointed); the merged
     receipts are written with their provenance (``_src``, ``file_name``, ``line_no``) and
     the item replacement is derived from that written table.
     """
@@ -287,7 +287,8 @@ def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataF
     store = S.VersionedStore(spark, session.output_dir(spark, "merged_receipts"))
     version = store.new_version()
     base = M.build_receipts(x.receipts)
-    delivered = MG.delivered_receipt_docs(x.lines).checkpoint()
+    parsed = D.parsed_lines(x.lines.filter("collection = 'receipts'")).checkpoint()
+    delivered = MG.delivered_from_parsed(parsed)
     merged = store.write_table(version, "receipts", MG.merge_receipts(base, delivered.drop("doc")))
     items = MG.items_after(
         base, merged, M.build_receipt_items(x.receipts), delivered, MG.exported_item_count(x.receipts)
@@ -295,8 +296,7 @@ def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataF
     store.write_table(version, "receipt_items", items)
     store.publish({}, version=version)
     S.write_staging_and_quarantine(
-        D.parsed_lines(x.lines.filter("collection = 'receipts'")),
-        session.output_dir(spark, "delivery_receipts"),
+        parsed, session.output_dir(spark, "delivery_receipts"), materialize=False
     )
     return store.read("receipts", version).select(*M.RECEIPT_COLUMNS)
 

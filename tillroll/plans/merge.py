@@ -233,6 +233,13 @@ def delivered_receipt_docs(lines: DataFrame) -> DataFrame:
     return ok_records(lines, "receipts").select("file_name", "line_no", *delivered_receipts(), "doc")
 
 
+def delivered_from_parsed(parsed: DataFrame) -> DataFrame:
+    """As :func:`delivered_receipt_docs`, from already classified receipt lines."""
+    return parsed.filter((F.col("collection") == "receipts") & (F.col("status") == "ok")).select(
+        "file_name", "line_no", *delivered_receipts(), "doc"
+    )
+
+
 def items_after(
     prior: DataFrame,
     merged: DataFrame,
