@@ -23,7 +23,7 @@ from tillroll.operators.lookup import lookup
 from tillroll.plans.model import catalogue
 from tillroll.sources.delivery import STATUS_OK, get, parsed_lines
 from tillroll.streaming.state import BatchStateStore
-from tillroll.streaming.status_state import STATE_PROVIDER
+from tillroll.streaming.status_state import STATE_PROVIDER, ship_by_value
 
 CHOSEN_SCHEMA = "file_name string, line_no long"
 LINE_SCHEMA = "month long, brand_name string"
@@ -116,6 +116,7 @@ class BrandCountStream:
         self.store.write(batch_id + 1, {"counts": counts})
 
     def run(self, lines: DataFrame) -> int | None:
+        ship_by_value()
         if self.spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_PROVIDER:
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
         if self.store.latest() is None:

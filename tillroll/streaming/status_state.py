@@ -28,6 +28,18 @@ DELTA_SCHEMA = "rewards_receipt_status string, delta long"
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def ship_by_value() -> None:
+    """Send the stateful processors to Python workers by value, so executors need no
+    installed copy of this package (only pandas and PySpark)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in ("tillroll.streaming.status_state", "tillroll.streaming.brand_state"):
+        if name in sys.modules:
+            cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def _rank(row) -> tuple:
     # Latest modify time wins (missing lowest), then the delivery over the export, then
     # the later (file_name, line_no).
@@ -109,6 +121,7 @@ class StatusCountStream:
         self.store.write(batch_id + 1, {"counts": counts})
 
     def run(self, lines: DataFrame) -> int | None:
+        ship_by_value()
         if self.spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_PROVIDER:
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
         base = build_receipts(self.receipt_docs)
