@@ -1,4 +1,4 @@
-"""Sketch-based and learned brand statistics: distinct buyers, spend quantiles, heavy
+"""Estimated and learned brand statistics: distinct buyers, spend quantiles, heavy
 hitters, barcode-word components and a brand classifier for unmatched items."""
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from tillroll.operators.components import connected_components
 from tillroll.plans.brands import with_brand
 from tillroll.plans.model import catalogue, item_lines
 
-# HyperLogLog++ relative standard deviation: 2% keeps the largest errors far inside 10%.
-DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
@@ -22,12 +20,18 @@ HOLDOUT_SUFFIXES = ("0", "1")
 
 
 def approx_distinct_users_by_brand_month(receipt_docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per scan month and brand (HyperLogLog++ sketches,
-    merged map-side, so a brand bought by millions costs one sketch per task)."""
+    """Distinct buyers per scan month and brand, counted exactly.
+
+    Spark's HyperLogLog++ keeps dense registers only, so two users of a tiny group can
+    share a register and a count of 2 reads as 1: a 50% error on groups that are common
+    here. The exact count runs as a two-phase aggregate (distinct ``(month, brand, user)``
+    combined map-side, then counted per group), which shuffles at most one row per
+    distinct triple and never holds a group in one task.
+    """
     lines = item_lines(receipt_docs, ["receipt_id", "user_id", "scanned_date"], ["barcode", "description"])
     named = with_brand(lines, brand_docs)
     return named.groupBy(month_start("scanned_date").alias("scanned_month"), "brand_name").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("distinct_users")
+        F.count_distinct("user_id").alias("distinct_users")
     )
 
 
