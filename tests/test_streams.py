@@ -11,7 +11,6 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import delivery_rules as R
 from tests.compare import key, norm

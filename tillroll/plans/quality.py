@@ -25,7 +25,6 @@ from tillroll.plans.model import (
     build_receipt_items,
     build_receipts,
     build_users,
-    catalogue,
     item_lines,
 )
 
