@@ -108,12 +108,16 @@ def monthly_brand_ranking(
     receipt_docs: DataFrame, brand_docs: DataFrame, months: int = 2
 ) -> DataFrame:
     """Brand ranks in each of the ``months`` completed months before the latest scan's."""
+    return rank_brands(brand_month_counts(completed_months(receipt_docs, months), brand_docs))
+
+
+def completed_months(receipt_docs: DataFrame, months: int) -> DataFrame:
+    """Receipts scanned in the ``months`` calendar months before the latest scan's month."""
     latest = latest_scan(receipt_docs)
     if latest is None:
-        return rank_brands(brand_month_counts(receipt_docs.limit(0), brand_docs))
+        return receipt_docs.limit(0)
     m = month_floor(latest)
-    recent = receipt_docs.filter(scanned_in(shift_months(m, -months), m))
-    return rank_brands(brand_month_counts(recent, brand_docs))
+    return receipt_docs.filter(scanned_in(shift_months(m, -months), m))
 
 
 def top_brands_month_over_month(
