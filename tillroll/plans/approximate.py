@@ -63,7 +63,10 @@ def approx_heavy_hitter_brands(receipt_docs: DataFrame, brand_docs: DataFrame) -
     lines = item_lines(receipt_docs, ["receipt_id"], ["barcode", "description"])
     named = with_brand(lines, brand_docs)
     counts = named.groupBy("brand_name").agg(F.count(F.lit(1)).alias("line_count"))
-    total = named.agg(F.count(F.lit(1))).scalar()
+    # All item lines: the summed list sizes, without repeating the brand lookup.
+    total = receipt_docs.agg(
+        F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0)))
+    ).scalar()
     return counts.filter(F.col("line_count") >= total * F.lit(HEAVY_HITTER_SHARE))
 
 
