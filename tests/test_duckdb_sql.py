@@ -16,7 +16,18 @@ def test_matches_duckdb(spark, sf001, name):
     assert diff(df, sf001, name) is None, diff(df, sf001, name)
 
 
+# The odd tables keep user records that lack required keys, so a validated load must
+# refuse them rather than publish counts.
+REJECTED_ON_ODD = {"load_model"}
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
+    if name in REJECTED_ON_ODD:
+        from tillroll.plans.refresh import LoadRejected
+
+        with pytest.raises(LoadRejected):
+            getattr(jobs, name)(spark, odd)
+        return
     df = getattr(jobs, name)(spark, odd)
     assert diff(df, odd, name) is None, diff(df, odd, name)
