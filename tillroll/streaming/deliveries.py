@@ -24,6 +24,7 @@ from tillroll.functions.columns import epoch_ms_to_ts
 from tillroll.plans import merge as MG
 from tillroll.sources.delivery import STATUS_OK, get, parsed_lines
 from tillroll.sources.docs import Exports
+from tillroll.sources.sinks import VersionedStore
 from tillroll.streaming.state import BatchStateStore
 
 LATE_SECONDS = 7 * 86_400
@@ -134,9 +135,21 @@ class DeliveryIngest(StreamJob):
             **MG.upsert_receipts(x.receipts, lines),
         }
 
+    def publish_model(self, version: int) -> dict[str, DataFrame]:
+        """Compact the model as of ``version`` into published tables and return them.
+
+        The snapshot is named by the batch version, so publishing the same version again
+        (a rerun with no new lines) rewrites the same folders; readers of the snapshot
+        store always see a complete version.
+        """
+        store = VersionedStore(self.spark, f"{self.root}/model")
+        name = f"{version:020d}"
+        store.publish(self.model(version), version=name)
+        return {t: store.read(t, name) for t in ("users", "brands", "receipts", "receipt_items")}
+
     def summary(self, version: int) -> DataFrame:
-        """Rows per model table and quarantined lines per collection."""
-        model = self.model(version)
+        """Rows per published model table and quarantined lines per collection."""
+        model = self.publish_model(version)
         counts = None
         for collection in ("users", "brands", "receipts"):
             part = model[collection].agg(
