@@ -8,7 +8,7 @@ checkpoint for progress. State merges are maxima or minima under a total order o
 late: there is no watermark.
 
 * ``DeliveryIngest``      - accepts or quarantines lines; the model is merge-on-read.
-* ``LateReceipts``        - receipts scanned over a week before the stream's high water.
+* ``LateReceipts``        - receipts scanned over a week before the high water of earlier lines.
 
 Receipt status counts (``status_state``) and brand line counts (``brand_state``) keep
 per-receipt state in Spark's state store instead, so their batches cost in proportion to
@@ -177,59 +177,60 @@ class DeliveryIngest(StreamJob):
 
 class LateReceipts(StreamJob):
     """Loadable receipt lines scanned more than a week before the latest scan seen on
-    any earlier line (in ``(file_name, line_no)`` order)."""
+    any earlier line in ``(file_name, line_no)`` order.
 
-    def initial(self):
-        return {"high_water": self.spark.createDataFrame([], "high_water timestamp")}
+    Each micro-batch appends its loadable receipt lines (O(batch)); the flags are computed
+    when read, over every line seen, so they do not depend on the order in which files
+    arrive (part files of a delivery table may interleave delivered files).
+    """
 
     def apply(self, batch, prev, version):
-        s = self.store
-        carried = s.carry("high_water", prev).agg(F.max("high_water")).scalar()
-        lines = _ok(batch, "receipts").select(
+        seen = _ok(batch, "receipts").select(
             "file_name",
             "line_no",
             get(F.col("doc"), "_id.$oid").alias("receipt_id"),
             epoch_ms_to_ts(get(F.col("doc"), "dateScanned.$date", "bigint")).alias("scanned_date"),
         )
-        # Running maximum in (file, line) order: within each file by a window over that
-        # file's lines; across files by a running maximum over the per-file maxima (one
-        # row per delivered file).
-        in_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        per_file = lines.groupBy("file_name").agg(F.max("scanned_date").alias("_file_max"))
-        earlier_files = per_file.select(
-            "file_name",
-            F.max("_file_max")
-            .over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_before_file"),
-        )
-        marked = lines.withColumn("_in_file", F.max("scanned_date").over(in_file)).join(
-            earlier_files, "file_name"
-        )
-        high = F.greatest(F.col("_in_file"), F.col("_before_file"), carried)
-        flagged = marked.withColumn("high_water", high).withColumn(
-            "lag_seconds", F.unix_seconds("high_water") - F.unix_seconds("scanned_date")
-        ).filter(F.col("lag_seconds") > LATE_SECONDS)
-        new_high = lines.agg(F.greatest(F.max("scanned_date"), carried).alias("high_water"))
-        return {
-            "flagged": flagged.select(
-                "file_name", "line_no", "receipt_id", "scanned_date", "high_water", "lag_seconds"
-            ),
-            "high_water": new_high,
-        }
+        return {"seen": seen}
 
     def flagged(self) -> DataFrame:
-        out = None
+        lines = None
         for v in self.store.versions():
-            if v == 0:
-                continue
-            part = self.store.read("flagged", v)
-            out = part if out is None else out.unionByName(part)
-        if out is None:
+            if v > 0:
+                part = self.store.read("seen", v)
+                lines = part if lines is None else lines.unionByName(part)
+        if lines is None:
             return self.spark.createDataFrame(
                 [],
                 "file_name string, line_no long, receipt_id string, scanned_date timestamp, "
                 "high_water timestamp, lag_seconds long",
             )
-        return out
+        return late_lines(lines.dropDuplicates(["file_name", "line_no"]))
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose scan is over a week before the running maximum of earlier lines.
+
+    The running maximum in ``(file_name, line_no)`` order is split in two: within a file,
+    a window over that file's lines; across files, a running maximum over the per-file
+    maxima (one row per delivered file).
+    """
+    in_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_file = lines.groupBy("file_name").agg(F.max("scanned_date").alias("_file_max"))
+    earlier_files = per_file.select(
+        "file_name",
+        F.max("_file_max")
+        .over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_file"),
+    )
+    marked = lines.withColumn("_in_file", F.max("scanned_date").over(in_file)).join(
+        earlier_files, "file_name"
+    )
+    return (
+        marked.withColumn("high_water", F.greatest(F.col("_in_file"), F.col("_before_file")))
+        .withColumn("lag_seconds", F.unix_seconds("high_water") - F.unix_seconds("scanned_date"))
+        .filter(F.col("lag_seconds") > LATE_SECONDS)
+        .select("file_name", "line_no", "receipt_id", "scanned_date", "high_water", "lag_seconds")
+    )
