@@ -1,0 +1,144 @@
+"""Credentials in texts: patterns first, then decoding to confirm their structure.
+
+Patterns find assignments (``token = ...``), cloud access keys and long hex strings. Beyond
+those, long base64 and hex runs are decoded and reported only if the bytes parse as what
+they claim to be: a DER key whose nested lengths add up, an OpenSSH key, or a signed token
+whose header names an algorithm.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import json
+import re
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm.workers import ship_by_value
+
+KINDS = ("assign", "access", "hex", "jwt", "der", "openssh")
+_ASSIGN = re.compile(
+    r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
+    re.ASCII,
+)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+_HEX = re.compile(r"[0-9a-f]+")
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+# Key bodies may run over several lines, as in PEM files; short runs cannot hold a key.
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_SPANS = "array<struct<kind:string,start:int,end:int>>"
+
+
+def _nested(data: bytes, start: int, end: int, depth: int = 0) -> bool:
+    """Whether DER values fill ``data[start:end]`` exactly, inner sequences included."""
+    while start < end:
+        if start + 2 > end or depth > 8:
+            return False
+        tag, size, start = data[start], data[start + 1], start + 2
+        if size >= 0x80:
+            octets = size & 0x7F
+            if not 1 <= octets <= 4 or start + octets > end:
+                return False
+            size, start = int.from_bytes(data[start : start + octets]), start + octets
+        if start + size > end or tag in (0x30, 0x31) and not _nested(data, start, start + size, depth + 1):
+            return False
+        start += size
+    return True
+
+
+def key_kind(data: bytes) -> str | None:
+    """``der`` or ``openssh`` if the bytes are a whole key in that encoding."""
+    if data.startswith(b"openssh-key-v1\0"):
+        return "openssh"
+    # A sequence that opens with an integer (private) or an algorithm (public).
+    if len(data) >= 24 and data[0] == 0x30 and _nested(data, 0, len(data)):
+        inner = 2 + (data[1] & 0x7F if data[1] >= 0x80 else 0)
+        return "der" if data[inner] in (0x02, 0x30) else None
+    return None
+
+
+def _decode64(run: str) -> bytes:
+    text = re.sub(r"\s|=", "", run).replace("-", "+").replace("_", "/")
+    try:
+        return base64.b64decode(text + "=" * (-len(text) % 4))
+    except binascii.Error:
+        return b""
+
+
+def _signed(header: str) -> bool:
+    try:
+        found = json.loads(_decode64(header))
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(found, dict) and isinstance(found.get("alg"), str)
+
+
+def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of every secret, by start, then kind in the order listed."""
+    text = text or ""
+    found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
+    found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
+    for m in _HEX.finditer(text):
+        if m.end() - m.start() >= 32:
+            found.append(("hex", *m.span()))
+            if m[0].startswith("30") and len(m[0]) % 2 == 0 and key_kind(bytes.fromhex(m[0])):
+                found.append(("der", *m.span()))
+    found += [("jwt", *m.span()) for m in _SIGNED.finditer(text) if _signed(m[1])]
+    for m in _RUN.finditer(text):
+        # Base64 of a DER sequence starts with M, of an OpenSSH key with b3BlbnNzaC.
+        if m[0][0] in "Mb" and (kind := key_kind(_decode64(m[0]))):
+            found.append((kind, *m.span()))
+    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+
+
+def secret_spans(text: Column) -> Column:
+    """Column of :func:`find_secrets`: code-point spans, end exclusive; none for null."""
+    ship_by_value()
+
+    def run(texts: pd.Series) -> pd.Series:
+        names = ("kind", "start", "end")
+        return pd.Series([[dict(zip(names, s)) for s in find_secrets(t)] for t in texts], dtype=object)
+
+    return F.pandas_udf(run, _SPANS)(text)
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret in ``text_col`` replaced by ``mark``; null stays null."""
+    ship_by_value()
+
+    def redact(text: str | None) -> str | None:
+        spans = find_secrets(text)
+        if not spans:
+            return text
+        out, done = [], 0
+        for _, start, end in spans:
+            if start >= done:
+                out += [text[done:start], mark]
+            done = max(done, end)
+        return "".join([*out, text[done:]])
+
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([redact(t) for t in texts], dtype=object)
+
+    return docs.withColumn(text_col, F.pandas_udf(run, "string")(F.col(text_col)))
+
+
+def _listed(spans: Column) -> Column:
+    line = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(spans, line), ",")
+
+
+def secret_report(documents: DataFrame) -> DataFrame:
+    """Counts by kind, a digest of the pattern matches and all spans, for every document."""
+    spans = F.col("found")
+    of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    found = documents.select("doc_id", secret_spans(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id",
+        *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]),
+        F.sha2(_listed(of(*KINDS[:3])), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+    )
