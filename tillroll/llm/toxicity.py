@@ -10,6 +10,7 @@ sample; every whole text is scored in parallel.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _steps(x_pos, x_unl, n_words: int, prior: float, epochs: int, rate: float, decay: float):
-    """Weights and bias minimising the non-negative risk with the sigmoid loss (Adam)."""
+    """Weights and bias minimising the non-negative risk with the logistic loss (Adam)."""
     w = np.zeros(n_words + 1)
     w[-1] = -1.0
     mean, spread = np.zeros_like(w), np.zeros_like(w)
@@ -49,11 +50,11 @@ def _steps(x_pos, x_unl, n_words: int, prior: float, epochs: int, rate: float, d
         return g / n
 
     for step in range(1, epochs + 1):
-        p, u = (1 / (1 + np.exp(-np.clip(scored(x), -30, 30))) for x in (x_pos, x_unl))
-        slope_p, slope_u = p * (1 - p), u * (1 - u)
-        clean_risk = u.mean() - prior * p.mean()
-        clean = gradient(x_unl, slope_u) - prior * gradient(x_pos, slope_p)
-        g = -clean if clean_risk < 0 else clean - prior * gradient(x_pos, slope_p)
+        g_pos, g_unl = scored(x_pos), scored(x_unl)
+        p, u = (1 / (1 + np.exp(-np.clip(g, -30, 30))) for g in (g_pos, g_unl))
+        clean_risk = np.logaddexp(0, g_unl).mean() - prior * np.logaddexp(0, g_pos).mean()
+        clean = gradient(x_unl, u) - prior * gradient(x_pos, p)
+        g = -clean if clean_risk < 0 else clean + prior * gradient(x_pos, p - 1)
         g[:-1] += decay * w[:-1]
         mean = 0.9 * mean + 0.1 * g
         spread = 0.999 * spread + 0.001 * g * g
@@ -63,19 +64,25 @@ def _steps(x_pos, x_unl, n_words: int, prior: float, epochs: int, rate: float, d
 
 def fit(
     positive: list[set[str]], unlabelled: list[set[str]], prior: float,
-    min_texts: int = 3, epochs: int = 400, rate: float = 0.05, decay: float = 1e-4,
+    min_texts: int = 3, min_errors: float = 3.0, epochs: int = 400, rate: float = 0.05, decay: float = 1e-4,
 ) -> dict[str, float]:
-    """Word weights; the bias is under ``""``. Words in fewer than ``min_texts`` are left out.
+    """Word weights; the bias is under ``""``. 
 
+    Words enter the model if at least ``min_texts`` toxic texts hold them and their share
+    of toxic and of unlabelled texts differs by ``min_errors`` standard errors.
     Without positive examples every text scores as clean.
     """
     if not positive or not unlabelled:
         return {"": -5.0}
-    seen: dict[str, int] = {}
-    for words in positive:
-        for word in words:
-            seen[word] = seen.get(word, 0) + 1
-    names = sorted(w for w, n in seen.items() if n >= min_texts)
+    toxic, other = (Counter(w for t in texts for w in t) for texts in (positive, unlabelled))
+
+    def telling(word: str) -> bool:
+        a, b = toxic[word] / len(positive), other[word] / len(unlabelled)
+        mean = (toxic[word] + other[word]) / (len(positive) + len(unlabelled))
+        error = mean * (1 - mean) * (1 / len(positive) + 1 / len(unlabelled))
+        return toxic[word] >= min_texts and abs(a - b) >= min_errors * error**0.5
+
+    names = sorted(filter(telling, toxic))
     place = {w: i for i, w in enumerate(names)}
 
     def rows(texts):
