@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, decontaminate, secrets, simhash, toxicity
+from tillroll.llm import bpe, decontaminate, quality, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.secret_report(_table(spark, sf_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its quality counts and whether it is kept."""
+    return quality.quality_verdicts(_table(spark, sf_dir, "documents"))
