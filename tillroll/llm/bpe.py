@@ -12,7 +12,6 @@ import heapq
 import json
 import os
 import unicodedata
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.workers import ship_by_value
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-_SPACE = regex.compile(r"\p{White_Space}+")
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 500_000
 
 
 def _byte_symbols() -> list[str]:
@@ -54,7 +52,7 @@ class WordCodec:
         self.bytes = _byte_symbols()
         names = {i: t for t, i in {**self.ids, **added}.items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, tuple[int, ...]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         symbols = [self.bytes[b] for b in word.encode()]
@@ -62,46 +60,46 @@ class WordCodec:
         ids = [self.ids[s] for s in symbols if s in self.ids]
         n = len(ids)
         left, right = list(range(-1, n - 1)), [*range(1, n), -1]
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            j = right[i]
-            if j >= 0 and (found := self.merges.get((ids[i], ids[j]))):
-                heapq.heappush(queue, (found[0], i, ids[i], ids[j]))
-
+        merges, queue = self.merges, []
         for i in range(n - 1):
-            offer(i)
+            if found := merges.get((ids[i], ids[i + 1])):
+                queue.append(found[0] * n + i)
+        heapq.heapify(queue)
         while queue:
-            _, i, a, b = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), n)
             j = right[i]
-            if ids[i] != a or j < 0 or ids[j] != b:
+            found = merges.get((ids[i], ids[j])) if j >= 0 else None
+            if not found or found[0] != rank:
                 continue
-            ids[i], ids[j] = self.merges[a, b][1], -1
-            right[i] = right[j]
-            if right[i] >= 0:
-                left[right[i]] = i
-            offer(i)
-            if left[i] >= 0:
-                offer(left[i])
+            ids[i], ids[j] = found[1], -1
+            right[i] = after = right[j]
+            if after >= 0:
+                left[after] = i
+                if found := merges.get((ids[i], ids[after])):
+                    heapq.heappush(queue, found[0] * n + i)
+            if (before := left[i]) >= 0 and (found := merges.get((ids[before], ids[i]))):
+                heapq.heappush(queue, found[0] * n + before)
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str) -> array:
-        out = array("i")
+    def encode(self, text: str) -> list[int]:
+        out: list[int] = []
         cache = self.cache
         for part in self.added_split.split(text) if self.added_split else [text]:
             if part in self.added:
                 out.append(self.added[part])
                 continue
-            part = _SPACE.sub(" ", unicodedata.normalize("NFC", part))
-            # A capital sigma is lowered alike wherever it stands in a word.
-            for word in self.words.findall(part.replace("Σ", "σ").lower()):
-                if (ids := cache.get(word)) is None:
-                    ids = self.encode_word(word)
+            # White space only separates words, so it need not be unified first. A capital
+            # sigma is lowered alike wherever it stands in a word.
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            for word in self.words.findall(part):
+                ids = cache.get(word)
+                if ids is None:
+                    ids = tuple(self.encode_word(word))
                     if len(cache) >= _CACHED_WORDS:
                         cache.clear()
                     if len(word) < 64:
                         cache[word] = ids
-                out.extend(ids)
+                out += ids
         return out
 
 
@@ -123,7 +121,7 @@ def encode_documents(
     def encode(texts: pa.Array) -> pa.Array:
         rows = [codec.value.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        flat = np.concatenate([np.frombuffer(r, np.int32) for r in rows if r] or [np.zeros(0, np.int32)])
+        flat = np.concatenate([np.array(r, np.int32) for r in rows] or [np.zeros(0, np.int32)])
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
 
     return docs.withColumn(into, F.arrow_udf(encode, "array<int>")(F.col(text_col)))

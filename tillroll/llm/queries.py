@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, decontaminate, quality, secrets, simhash, toxicity
+from tillroll.llm import bpe, credentials, decontaminate, licenses, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -37,9 +39,20 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets found in every document."""
-    return secrets.secret_report(_table(spark, sf_dir, "documents"))
+    return credentials.secret_report(_table(spark, sf_dir, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its quality counts and whether it is kept."""
     return quality.quality_verdicts(_table(spark, sf_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence statement in a document, with its family."""
+    return licenses.license_statements(_table(spark, sf_dir, "documents"))
+
+
+def personal_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "tillroll"))
