@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, credentials, decontaminate, licenses, pii, quality, simhash, toxicity
+from tillroll.llm import (
+    bpe, credentials, decontaminate, licenses, passages, pii, quality, simhash, toxicity,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,8 @@ def personal_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, key=os.environ.get("SURROGATE_KEY", "tillroll"))
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return passages.remove_repeated_passages(_table(spark, sf_dir, "documents"))
