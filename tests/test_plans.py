@@ -3,6 +3,8 @@ bounds that reach the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillroll import jobs
@@ -53,3 +55,30 @@ def test_scan_month_bounds_reach_parquet(spark, sf0001):
         spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "GreaterThanOrEqual(dateScanned.`$date`" in plan
     assert "LessThan(dateScanned.`$date`" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "fields"),
+    [
+        ("resolve_brand", {"barcode", "description"}),
+        ("top_brand_by_spend", {"barcode", "description"}),
+        ("top_catalogue_brand_by_transactions", {"barcode", "description"}),
+        ("monthly_status_summary", {"quantityPurchased"}),
+        ("duplicate_receipt_candidates", {"quantityPurchased"}),
+        ("dq_receipts_without_items", {"quantityPurchased"}),
+        ("dq_quantity_reconciliation", {"quantityPurchased"}),
+        ("dq_items_duplicates", {"quantityPurchased"}),
+        ("dq_price_mismatch", {"finalPrice", "itemPrice", "quantityPurchased"}),
+    ],
+)
+def test_scans_read_only_needed_item_fields(spark, sf0001, name, fields):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    scans = re.findall(r"rewardsReceiptItemList:array<struct<(.*?)>>", plan)
+    assert scans
+    for scan in scans:
+        assert {part.split(":")[0] for part in scan.split(",")} <= fields

@@ -169,7 +169,8 @@ def dq_receipts_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_items_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.dq_items_profile(build_receipt_items(spark, source_dir))
+    columns = ["barcode", "description", "final_price", "item_price", "quantity_purchased"]
+    return Q.dq_items_profile(M.build_receipt_items(_exports(spark, source_dir).receipts, columns))
 
 
 def dq_receipts_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +178,8 @@ def dq_receipts_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_items_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.dq_items_duplicates(build_receipt_items(spark, source_dir))
+    columns = ["quantity_purchased"]
+    return Q.dq_items_duplicates(M.build_receipt_items(_exports(spark, source_dir).receipts, columns))
 
 
 def dq_receipts_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,7 +187,8 @@ def dq_receipts_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_price_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.dq_price_mismatch(build_receipt_items(spark, source_dir))
+    columns = ["final_price", "item_price", "quantity_purchased"]
+    return Q.dq_price_mismatch(M.build_receipt_items(_exports(spark, source_dir).receipts, columns))
 
 
 def dq_raw_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

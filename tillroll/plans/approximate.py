@@ -10,7 +10,7 @@ from tillroll.functions.columns import decimal_text, first_word, month_start
 from tillroll.operators import classifier
 from tillroll.operators.components import connected_components
 from tillroll.plans.brands import with_brand
-from tillroll.plans.model import catalogue, item_lines
+from tillroll.plans.model import catalogue, item_count, item_lines
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -64,9 +64,7 @@ def approx_heavy_hitter_brands(receipt_docs: DataFrame, brand_docs: DataFrame) -
     named = with_brand(lines, brand_docs)
     counts = named.groupBy("brand_name").agg(F.count(F.lit(1)).alias("line_count"))
     # All item lines: the summed list sizes, without repeating the brand lookup.
-    total = receipt_docs.agg(
-        F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0)))
-    ).scalar()
+    total = receipt_docs.agg(F.sum(item_count())).scalar()
     return counts.filter(F.col("line_count") >= total * F.lit(HEAVY_HITTER_SHARE))
 
 

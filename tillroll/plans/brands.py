@@ -25,7 +25,7 @@ from tillroll.functions.columns import (
 )
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ranking import rank_desc, top_one
-from tillroll.plans.model import catalogue, item_lines
+from tillroll.plans.model import catalogue, item_lines, with_item_fields
 
 def scan_ms() -> Column:
     """The raw scan epoch in milliseconds."""
@@ -207,7 +207,8 @@ def cohort_lines(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6)
     cohort = recent_users(user_docs, receipt_docs, months).withColumnRenamed(
         "user_id", "userId"
     )
-    receipts = receipt_docs.join(cohort, "userId", "left_semi")
+    narrow = with_item_fields(receipt_docs, "barcode", "description")
+    receipts = narrow.join(cohort, "userId", "left_semi")
     return item_lines(receipts, ["receipt_id", "total_spent"], ["barcode", "description"])
 
 

@@ -28,6 +28,7 @@ from tillroll.plans.model import (
     USER_COLUMNS,
     build_brands,
     build_receipt_items,
+    item_count,
     build_receipts,
     build_users,
 )
@@ -286,10 +287,7 @@ def apply_receipts(
 def exported_item_count(receipt_docs: DataFrame) -> Column:
     """Largest exported item id: ids are exactly 1..N, so N, the number of list elements."""
     return receipt_docs.agg(
-        F.coalesce(
-            F.sum(F.greatest(F.coalesce(F.size("rewardsReceiptItemList"), F.lit(0)), F.lit(0))),
-            F.lit(0),
-        )
+        F.coalesce(F.sum(item_count()), F.lit(0))
     ).scalar()
 
 

@@ -89,6 +89,21 @@ ITEM_COLUMNS = ["receipt_item_id", "receipt_id"] + [name for _, name, _ in ITEM_
 ITEM_LIST = "rewardsReceiptItemList"
 
 
+def with_item_fields(receipt_docs: DataFrame, *fields: str) -> DataFrame:
+    """``receipt_docs`` whose item lines hold only ``fields`` (document field names).
+
+    Applied before any join or explode, so that scans read no other item fields.
+    """
+    lines = F.col(ITEM_LIST)
+    return receipt_docs.withColumn(ITEM_LIST, F.arrays_zip(*[lines.getField(f) for f in fields]))
+
+
+def item_count() -> Column:
+    """Number of item lines of a receipt document; 0 without a list. Reads one item field."""
+    sizes = F.size(F.col(ITEM_LIST).getField("quantityPurchased"))
+    return F.greatest(F.coalesce(sizes, F.lit(0)), F.lit(0))
+
+
 def item_field(item: Column, field: str, kind: str | None) -> Column:
     value = item.getField(field)
     return decimal_text(value) if kind == "double" else value
@@ -161,14 +176,16 @@ def build_receipts(receipt_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- items
 
 
-def build_receipt_items(receipt_docs: DataFrame) -> DataFrame:
+def build_receipt_items(receipt_docs: DataFrame, item_cols: list[str] | None = None) -> DataFrame:
     """Receipt items table: every list element, numbered 1..N without gaps.
 
     Numbers follow the parent's ``export_seq``, then list position. Each receipt gets the
     number of lines before it from a distributed prefix sum over ``export_seq``, so no
-    task ever sees more than one range of receipts.
+    task ever sees more than one range of receipts. ``item_cols`` names the item columns to
+    build (default: all); fields behind other columns are not read.
     """
-    sized = receipt_docs.select(
+    fields = [f for f in ITEM_FIELDS if item_cols is None or f[1] in item_cols]
+    sized = with_item_fields(receipt_docs, *[f for f, _, _ in fields]).select(
         "export_seq",
         oid("_id").alias("receipt_id"),
         ITEM_LIST,
@@ -182,7 +199,7 @@ def build_receipt_items(receipt_docs: DataFrame) -> DataFrame:
     return exploded.select(
         (F.col("_base") + F.col("_pos") + F.lit(1)).cast("long").alias("receipt_item_id"),
         "receipt_id",
-        *[item_field(item, f, kind).alias(name) for f, name, kind in ITEM_FIELDS],
+        *[item_field(item, f, kind).alias(name) for f, name, kind in fields],
     )
 
 
@@ -208,12 +225,12 @@ def item_lines(
     ]
     item_cols = item_cols or ["barcode", "description", "quantity_purchased", "final_price"]
     header = receipt_exprs()
+    fields = {name: (f, kind) for f, name, kind in ITEM_FIELDS}
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = receipt_docs.select(
+    exploded = with_item_fields(receipt_docs, *[fields[c][0] for c in item_cols]).select(
         *[header[c].alias(c) for c in receipt_cols],
         explode(ITEM_LIST).alias("_pos", "_item"),
     )
-    fields = {name: (f, kind) for f, name, kind in ITEM_FIELDS}
     item = F.col("_item")
     return exploded.select(
         *receipt_cols,

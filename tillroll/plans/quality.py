@@ -23,6 +23,7 @@ from tillroll.plans.model import (
     USER_COLUMNS,
     build_brands,
     build_receipt_items,
+    item_count,
     build_receipts,
     build_users,
     item_lines,
@@ -144,9 +145,7 @@ def dq_raw_duplicates(user_docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
 
 
 def dq_receipts_without_items(receipt_docs: DataFrame) -> DataFrame:
-    return receipt_docs.filter(
-        F.coalesce(F.size(ITEM_LIST), F.lit(0)) <= 0
-    ).select(
+    return receipt_docs.filter(item_count() == 0).select(
         oid("_id").alias("receipt_id"),
         F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
     )
@@ -173,10 +172,9 @@ def dq_quantity_reconciliation(receipt_docs: DataFrame) -> DataFrame:
     over the receipt's own list.
     """
     qty = F.aggregate(
-        F.coalesce(F.col(ITEM_LIST), F.array()),
+        F.coalesce(F.col(ITEM_LIST).getField("quantityPurchased"), F.array()),
         F.lit(0).cast("long"),
-        lambda acc, item: acc
-        + F.coalesce(item.getField("quantityPurchased").cast("long"), F.lit(0).cast("long")),
+        lambda acc, quantity: acc + F.coalesce(quantity.cast("long"), F.lit(0).cast("long")),
     )
     r = receipt_docs.select(
         oid("_id").alias("receipt_id"),

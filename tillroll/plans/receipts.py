@@ -18,7 +18,7 @@ from tillroll.functions.columns import (
     status_label,
 )
 from tillroll.operators.quantiles import lower_median
-from tillroll.plans.model import ITEM_LIST, build_receipts, build_users
+from tillroll.plans.model import ITEM_LIST, build_receipts, build_users, item_count
 
 COMPARED_STATUSES = (ACCEPTED_STATUS, REJECTED_STATUS)
 LATE_FINISH_SECONDS = 7 * 86_400
@@ -87,13 +87,13 @@ def monthly_status_summary(receipt_docs: DataFrame) -> DataFrame:
         receipt_docs.select(
             month_start(date_field("dateScanned")).alias("scanned_month"),
             F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
-            F.coalesce(F.size(ITEM_LIST), F.lit(0)).alias("_lines"),
+            item_count().alias("_lines"),
             decimal_text("totalSpent", 0.0).alias("_total"),
         )
         .groupBy("scanned_month", "rewards_receipt_status")
         .agg(
             F.count(F.lit(1)).alias("receipt_count"),
-            F.sum(F.greatest("_lines", F.lit(0)).cast("long")).alias("item_lines"),
+            F.sum(F.col("_lines").cast("long")).alias("item_lines"),
             F.sum("_total").alias("total_spent"),
         )
         .withColumn("average_spent", F.col("total_spent") / F.col("receipt_count"))
@@ -133,9 +133,7 @@ def duplicate_receipt_candidates(receipt_docs: DataFrame) -> DataFrame:
         F.col("userId").alias("user_id"),
         F.to_date(date_field("purchaseDate")).alias("purchase_day"),
         decimal_text("totalSpent").alias("total_spent"),
-        F.greatest(F.coalesce(F.size(ITEM_LIST), F.lit(0)), F.lit(0))
-        .cast("int")
-        .alias("item_lines"),
+        item_count().cast("int").alias("item_lines"),
     ).filter(F.col("purchase_day").isNotNull() & F.col("total_spent").isNotNull())
     return (
         r.groupBy("user_id", "purchase_day", "total_spent", "item_lines")

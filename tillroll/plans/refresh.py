@@ -210,8 +210,12 @@ def audit_results(x: Exports) -> dict[str, Callable[[], DataFrame]]:
         "dq_users_duplicates": lambda: Q.dq_users_duplicates(build_users(x.users)),
         "dq_brands_duplicates": lambda: Q.dq_brands_duplicates(build_brands(x.brands)),
         "dq_receipts_duplicates": lambda: Q.dq_receipts_duplicates(build_receipts(x.receipts)),
-        "dq_items_duplicates": lambda: Q.dq_items_duplicates(build_receipt_items(x.receipts)),
-        "dq_price_mismatch": lambda: Q.dq_price_mismatch(build_receipt_items(x.receipts)),
+        "dq_items_duplicates": lambda: Q.dq_items_duplicates(
+            build_receipt_items(x.receipts, ["quantity_purchased"])
+        ),
+        "dq_price_mismatch": lambda: Q.dq_price_mismatch(
+            build_receipt_items(x.receipts, ["final_price", "item_price", "quantity_purchased"])
+        ),
         "dq_raw_duplicates": lambda: Q.dq_raw_duplicates(x.users, x.brands),
         "dq_receipts_without_items": lambda: Q.dq_receipts_without_items(x.receipts),
         "dq_quantity_reconciliation": lambda: Q.dq_quantity_reconciliation(x.receipts),
