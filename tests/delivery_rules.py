@@ -74,11 +74,11 @@ def _int_ok(v):
         return True
     if isinstance(v, bool):
         return False
-    if isinstance(v, int):
-        return True
-    if isinstance(v, float):
-        return v == int(v)
-    return isinstance(v, str) and re.fullmatch(r"\s*[+-]?\d+\s*", v) is not None
+    if isinstance(v, str):
+        if not re.fullmatch(r"\s*[+-]?\d+(\.0*)?\s*", v):
+            return False
+        v = float(v)
+    return v == int(v) and -(2**31) <= v < 2**31
 
 
 def _bool_ok(v):

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import delivery_rules as R
+from tillroll.plans.merge import delivered_receipts
 from tillroll.sources import delivery as D
 
 # Made-up delivery lines for the test, one file per framing plus defects.
@@ -26,6 +28,8 @@ HAND_LINES = [
     ("c.json", 7, "receipts", ""),
     ("c.json", 8, "receipts", '{"_id":{"$oid":"r7"},"userId":"u\\u00e9","createDate":{"$date":5},"dateScanned":{"$date":5},"rewardsReceiptStatus":"Finished","totalSpent":12.5,"pointsEarned":"7","purchasedItemCount":3.0}'),
     ("c.json", 9, "receipts", '{"_id":{"$oid":"r8"},"userId":"u1","createDate":{"$date":5},"dateScanned":{"$date":5},"rewardsReceiptStatus":"FINISHED","bonusPointsEarned":2.5}'),
+    ("c.json", 10, "receipts", '{"_id":{"$oid":"r10"},"userId":"u1","createDate":{"$date":5},"dateScanned":{"$date":5},"rewardsReceiptStatus":"FINISHED","purchasedItemCount":99999999999}'),
+    ("c.json", 11, "receipts", '{"_id":{"$oid":"r11"},"userId":"u1","createDate":{"$date":5},"dateScanned":{"$date":5},"rewardsReceiptStatus":"FINISHED","purchasedItemCount":"3.0"}'),
     ("d.json", 1, "receipts", '[{"_id":{"$oid":"r9"}},'),
     ("d.json", 2, "receipts", ' {"x":1}'),
     ("d.json", 3, "receipts", "]"),
@@ -87,3 +91,13 @@ def test_hand_lines_cover_every_status(spark):
     assert statuses == {"ok", "corrupt", "missing_key", "bad_value"}
     elements, _ = D.scan_json_array(_df(spark, HAND_LINES))
     assert elements.count() == 6  # a.json, b.json and d.json are arrays of two; c.json is not
+
+
+def test_integers_load_whole_or_are_set_aside(spark):
+    """A quoted ``3.0`` counts like a bare one; a count beyond 32 bits is a bad value."""
+    lines = [r for r in HAND_LINES if r[0] == "c.json" and r[1] >= 10]
+    status = {r.record_id: r.status for r in D.classify_delivery_lines(_df(spark, lines)).collect()}
+    assert status == {"r10": "bad_value", "r11": "ok"}
+    docs = _df(spark, lines).select(F.parse_json("line").alias("doc"))
+    counts = docs.select(*delivered_receipts()).collect()
+    assert {r.receipt_id: r.purchased_item_count for r in counts}["r11"] == 3

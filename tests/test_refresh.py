@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import key, norm
 from tillroll import jobs
+from tillroll.plans import quality as Q
 from tillroll.plans import refresh as RF
 from tillroll.sources.docs import Exports
 from tillroll.sources.sinks import VersionedStore
@@ -89,3 +90,31 @@ def test_views_read_one_published_version(spark, sf001):
         "SELECT count(*) AS n FROM receipts r JOIN receipt_items i ON i.receipt_id = r.receipt_id"
     ).first().n
     assert n == counts.filter("table_name = 'receipt_items'").first().row_count
+
+
+def test_load_rejects_unreadable_numbers(spark, sf001):
+    receipts = Exports(spark, sf001).receipts
+    assert RF.unreadable_numbers(receipts) == []
+    broken = receipts.limit(3).withColumn("totalSpent", F.lit("N/A"))
+    assert RF.unreadable_numbers(broken) == ["receipts with unreadable totalSpent: 3"]
+
+
+@pytest.mark.parametrize(
+    ("audit", "key_col"),
+    [
+        ("dq_users_duplicates", "user_id"),
+        ("dq_brands_duplicates", "barcode"),
+        ("dq_receipts_duplicates", "receipt_id"),
+        ("dq_items_duplicates", "receipt_item_id"),
+    ],
+)
+def test_duplicate_audits_report_repeated_keys(spark, audit, key_col):
+    table = spark.createDataFrame([("a",), ("b",), ("a",), ("a",)], f"{key_col} string")
+    assert [tuple(r) for r in getattr(Q, audit)(table).collect()] == [("a", 3)]
+
+
+def test_repeated_and_missing_keys_are_violations(spark, sf001):
+    tables = RF.model_tables(Exports(spark, sf001))
+    brands = tables["brands"].limit(2).cache()
+    assert RF.violations({"brands": brands}) == []
+    assert RF.violations({"brands": brands.union(brands)}) == ["brands.barcode: repeated values"]

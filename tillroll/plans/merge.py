@@ -32,13 +32,14 @@ from tillroll.plans.model import (
     build_receipts,
     build_users,
 )
-from tillroll.sources.delivery import field, get, ok_records, to_boolean
+from tillroll.sources.delivery import field, get, ok_records, to_boolean, to_integer
 
 
 def _defaulted(doc: Column, path: str, type_: str, default) -> Column:
     """Absent key -> default; explicit JSON null -> NULL; else the converted value."""
     f = field(doc, path)
-    return F.when(f.isNull(), F.lit(default).cast(type_)).otherwise(get(doc, path, type_))
+    value = to_integer(f) if type_ == "int" else get(doc, path, type_)
+    return F.when(f.isNull(), F.lit(default).cast(type_)).otherwise(value)
 
 
 def _ts(doc: Column, path: str) -> Column:
@@ -86,6 +87,8 @@ def delivered_item(item: Column) -> list[Column]:
     for src, name, _ in ITEM_FIELDS:
         if name in _ITEM_BOOLEANS:
             out.append(to_boolean(field(item, src)).alias(name))
+        elif _ITEM_TYPES.get(name) == "int":
+            out.append(to_integer(field(item, src)).alias(name))
         else:
             out.append(get(item, src, _ITEM_TYPES.get(name, "string")).alias(name))
     return out

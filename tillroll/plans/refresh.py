@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import brand_name
@@ -15,6 +15,7 @@ from tillroll.plans import brands as B
 from tillroll.plans import quality as Q
 from tillroll.plans import receipts as R
 from tillroll.plans.model import (
+    ITEM_LIST,
     build_brands,
     build_receipt_items,
     build_receipts,
@@ -22,6 +23,7 @@ from tillroll.plans.model import (
     catalogue,
     item_lines,
 )
+from tillroll.sources.delivery import DECIMAL_FIELDS
 from tillroll.sources.docs import Exports
 from tillroll.sources.sinks import VersionedStore, write_json_lines
 
@@ -44,7 +46,8 @@ TABLE_KEYS = {
 
 
 class LoadRejected(RuntimeError):
-    """The exports break a required key or a table key; nothing was published."""
+    """The exports break a required key or a table key, or hold a number that cannot be
+    read; nothing was published."""
 
 
 def model_tables(x: Exports) -> dict[str, DataFrame]:
@@ -68,6 +71,19 @@ def violations(tables: dict[str, DataFrame]) -> list[str]:
     return problems
 
 
+def unreadable_numbers(receipt_docs: DataFrame) -> list[str]:
+    """Problems with decimal text in receipts and their items that holds no number."""
+
+    def unreadable(text: Column) -> Column:
+        return text.isNotNull() & text.try_cast("double").isNull()
+
+    bad = {f: unreadable(F.col(f)) for f in DECIMAL_FIELDS["receipts"]}
+    for f in DECIMAL_FIELDS["items"]:
+        bad[f] = F.exists(F.col(ITEM_LIST).getField(f), unreadable)
+    row = receipt_docs.agg(*[F.count_if(c).alias(f) for f, c in bad.items()]).first()
+    return [f"receipts with unreadable {f}: {row[f]}" for f in bad if row[f]]
+
+
 def row_counts(spark: SparkSession, store: VersionedStore, version: str, names=MODEL_TABLES,
                label: str = "table_name", count: str = "row_count") -> DataFrame:
     out = None
@@ -88,6 +104,8 @@ def load_model(spark: SparkSession, x: Exports, root: str) -> tuple[DataFrame, s
     version current. Returns the row counts and the version id.
     """
     x.check_exist()
+    if problems := unreadable_numbers(x.receipts):
+        raise LoadRejected("; ".join(problems))
     store = VersionedStore(spark, root)
     version = store.new_version()
     for name, df in model_tables(x).items():

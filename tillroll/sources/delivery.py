@@ -42,7 +42,7 @@ BOOLEAN_FIELDS = {
 }
 
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
 
 STATUS_CORRUPT = "corrupt"
 STATUS_MISSING_KEY = "missing_key"
@@ -159,11 +159,17 @@ def decimal_ok(x: Column) -> Column:
 
 
 def integer_ok(x: Column) -> Column:
-    """A JSON integer (``5`` or ``5.0``), or text holding one (absent and null pass)."""
+    """A JSON integer (``5`` or ``5.0``), or text holding one, of at most 32 bits (absent
+    and null pass)."""
     k = _kind(x)
     integral = k.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$")
     text_int = (k == F.lit("STRING")) & _as_text(x).rlike(INTEGER_TEXT)
-    return _is_absent_or_null(x) | integral | text_int
+    return _is_absent_or_null(x) | ((integral | text_int) & to_integer(x).isNotNull())
+
+
+def to_integer(x: Column) -> Column:
+    """An integer field, quoted or bare; NULL if it does not fit 32 bits."""
+    return _as_text(x).try_cast("double").try_cast("int")
 
 
 def boolean_ok(x: Column) -> Column:
