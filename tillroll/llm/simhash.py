@@ -112,7 +112,7 @@ def near_duplicate_groups(
         fingerprint(F.col(text_col), shingle_words).alias("fp"),
     ).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
-    edges = links(distinct.select("fp")).distinct()
+    edges = links(distinct.select("fp")).distinct().checkpoint()
     labels = connected_components(
         edges.select(F.col("u").cast("string").alias("u"), F.col("v").cast("string").alias("v"))
     ).select(F.col("node").cast("long").alias("fp"), F.col("component").cast("long").alias("c"))
