@@ -49,6 +49,8 @@ class WordCodec:
         self.added_split = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.spaces = regex.compile(r"\p{White_Space}+")
+        self.controls = regex.compile(r"[\x1c-\x1f]")
         self.bytes = _byte_symbols()
         names = {i: t for t, i in {**self.ids, **added}.items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
@@ -91,14 +93,17 @@ class WordCodec:
             # White space only separates words, so it need not be unified first. A capital
             # sigma is lowered alike wherever it stands in a word.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(part):
-                ids = cache.get(word)
+            # No word crosses white space, so whole runs between it are looked up at once.
+            # str.split() also splits at four control characters that are no white space.
+            runs = self.spaces.split(part) if self.controls.search(part) else part.split()
+            for run in runs:
+                ids = cache.get(run)
                 if ids is None:
-                    ids = tuple(self.encode_word(word))
+                    ids = tuple(i for word in self.words.findall(run) for i in self.encode_word(word))
                     if len(cache) >= _CACHED_WORDS:
                         cache.clear()
-                    if len(word) < 64:
-                        cache[word] = ids
+                    if len(run) < 64:
+                        cache[run] = ids
                 out += ids
         return out
 
