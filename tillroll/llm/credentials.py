@@ -27,8 +27,11 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-# Key bodies may run over several lines, as in PEM files; short runs cannot hold a key.
-_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Base64 of a DER sequence starts with M, of an OpenSSH key with b3BlbnNzaC.
+_START = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/_-]{14}")
+# Key bodies may run over several lines, as in PEM files.
+_LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/_-]+)")
+_OPENSSH = b"openssh-key-v1\0"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -49,9 +52,33 @@ def _nested(data: bytes, start: int, end: int, depth: int = 0) -> bool:
     return True
 
 
+def _der_size(head: bytes) -> int:
+    """Bytes of the DER value that ``head`` starts, with its own tag and length; 0 if none."""
+    octets = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[0] != 0x30 or octets > 4 or head[1] == 0x80:
+        return 0
+    return 2 + octets + (int.from_bytes(head[2 : 2 + octets]) if octets else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that ``data`` starts, or all of them if it is cut off."""
+    at, sizes = len(_OPENSSH), []
+    number = lambda i: int.from_bytes(data[i : i + 4])
+    for _ in range(3):  # cipher, key derivation and its options
+        sizes.append(number(at))
+        at += 4 + sizes[-1]
+    keys, at = number(at), at + 4
+    for _ in range(keys + 1):  # public keys, then the private part
+        if at >= len(data):
+            break
+        at += 4 + number(at)
+    cipher = data[len(_OPENSSH) + 4 :][: sizes[0]]
+    return min(len(data), at + 16 * (b"gcm" in cipher or b"poly1305" in cipher))  # their tag follows
+
+
 def key_kind(data: bytes) -> str | None:
     """``der`` or ``openssh`` if the bytes are a whole key in that encoding."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return "openssh"
     # A sequence that opens with an integer (private) or an algorithm (public).
     if len(data) >= 24 and data[0] == 0x30 and _nested(data, 0, len(data)):
@@ -68,6 +95,30 @@ def _decode64(run: str) -> bytes:
         return b""
 
 
+def _body(text: str, start: int, count: int) -> tuple[str, int]:
+    """Up to ``count`` base64 characters from ``start`` on, without line ends, and their end."""
+    parts, end = [], start
+    while count and (m := _LINE.match(text, end)):
+        parts.append(m[1][:count])
+        end = m.start(1) + len(parts[-1])
+        count -= len(parts[-1])
+    return "".join(parts), end
+
+
+def _key_at(text: str, start: int) -> tuple[str, int] | None:
+    """Kind and end of the base64 key that starts at ``start``; its own length says where it ends."""
+    if text[start] == "M":
+        size = _der_size(_decode64(text[start : start + 16]))
+    else:
+        size = _openssh_size(_decode64(_body(text, start, len(text))[0]))
+    chars = -(-size * 4 // 3)
+    if chars > len(text) - start:
+        return None
+    body, end = _body(text, start, chars)
+    kind = key_kind(_decode64(body)) if len(body) == chars else None
+    return kind and (kind, re.compile("={0,%d}" % (-chars % 4)).match(text, end).end())
+
+
 def _signed(header: str) -> bool:
     try:
         found = json.loads(_decode64(header))
@@ -87,10 +138,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             if m[0].startswith("30") and len(m[0]) % 2 == 0 and key_kind(bytes.fromhex(m[0])):
                 found.append(("der", *m.span()))
     found += [("jwt", *m.span()) for m in _SIGNED.finditer(text) if _signed(m[1])]
-    for m in _RUN.finditer(text):
-        # Base64 of a DER sequence starts with M, of an OpenSSH key with b3BlbnNzaC.
-        if m[0][0] in "Mb" and (kind := key_kind(_decode64(m[0]))):
-            found.append((kind, *m.span()))
+    done = 0
+    for m in _START.finditer(text):
+        if m.start() >= done and (key := _key_at(text, m.start())):
+            found.append((key[0], m.start(), done := key[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
