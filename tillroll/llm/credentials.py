@@ -27,10 +27,18 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-# Base64 of a DER sequence starts with M, of an OpenSSH key with b3BlbnNzaC.
-_START = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|b3BlbnNzaC)[A-Za-z0-9+/_-]{14}")
-# Key bodies may run over several lines, as in PEM files.
-_LINE = re.compile(r"(?:\r?\n)?([A-Za-z0-9+/_-]+)")
+# Base64 of a DER sequence starts with M, of an OpenSSH key with b3BlbnNzaC; hex of one with 30.
+_START = re.compile(r"M(?=[A-P][A-Za-z0-9+/_-]{14})|b3BlbnNzaC(?=[A-Za-z0-9+/_-]{6})")
+_HEX_START = re.compile(r"30(?=[0-9A-Fa-f]{22})")
+# Keys may run over several lines, as in PEM files. In JSON and source code the line ends are
+# escaped, slashes may be too, and each line may be a string of its own.
+_GAP = r"(?:\s|\\+(?:[nrt]|(?=[/\s\"']))|[\"'][\s+,.]*[\"'])*+"
+_LINE = re.compile(_GAP + r"([A-Za-z0-9+/_-]+)")
+_HEX_LINE = re.compile(_GAP + r"([0-9A-Fa-f]+)")
+# How private and public keys open: a version and what follows it, an algorithm, or a modulus.
+_LAYOUT = re.compile(
+    rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...)"
+    rb"(?:\x02\x01[\x00\x01][\x02\x04\x30]|\x30(?:[\x00-\x7f]|\x81.)\x06|\x02(?:\x81.|\x82..)\x00)", re.S)
 _OPENSSH = b"openssh-key-v1\0"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -95,30 +103,47 @@ def _decode64(run: str) -> bytes:
         return b""
 
 
-def _body(text: str, start: int, count: int) -> tuple[str, int]:
-    """Up to ``count`` base64 characters from ``start`` on, without line ends, and their end."""
+def _body(text: str, start: int, count: int, line: re.Pattern = _LINE) -> tuple[str, int]:
+    """Up to ``count`` digits from ``start`` on, without line ends, and where they end."""
     parts, end = [], start
-    while count and (m := _LINE.match(text, end)):
+    while count and (m := line.match(text, end)):
         parts.append(m[1][:count])
         end = m.start(1) + len(parts[-1])
         count -= len(parts[-1])
     return "".join(parts), end
 
 
+def _opens(text: str, start: int, head: bytes, digits: str) -> bool:
+    """Whether a key may start here; amid other digits only one with a known layout."""
+    return not re.match(digits, text[start - 1 : start]) or bool(_LAYOUT.match(head))
+
+
 def _key_at(text: str, start: int) -> tuple[str, int] | None:
     """Kind and end of the base64 key that starts at ``start``; its own length says where it ends."""
     if text[start] == "M":
-        size = _der_size(_decode64(text[start : start + 16]))
+        head = _decode64(text[start : start + 16])
+        size = _der_size(head) if _opens(text, start, head, "[A-Za-z0-9+/_-]") else 0
     else:
         size = _openssh_size(_decode64(_body(text, start, len(text))[0]))
     chars = -(-size * 4 // 3)
-    if chars > len(text) - start:
+    if not 0 < chars <= len(text) - start:
         return None
     body, end = _body(text, start, chars)
     kind = key_kind(_decode64(body)) if len(body) == chars else None
     return kind and (kind, re.compile("={0,%d}" % (-chars % 4)).match(text, end).end())
 
 
+def _hex_key_at(text: str, start: int) -> tuple[str, int] | None:
+    """The same for a key in hex digits of either case."""
+    head = bytes.fromhex(text[start : start + 24])
+    chars = 2 * _der_size(head) if _opens(text, start, head, "[0-9A-Fa-f]") else 0
+    if not 0 < chars <= len(text) - start:
+        return None
+    body, end = _body(text, start, chars, _HEX_LINE)
+    kind = key_kind(bytes.fromhex(body)) if len(body) == chars else None
+    return kind and (kind, end)
+
+
 def _signed(header: str) -> bool:
     try:
         found = json.loads(_decode64(header))
@@ -135,13 +160,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for m in _HEX.finditer(text):
         if m.end() - m.start() >= 32:
             found.append(("hex", *m.span()))
-            if m[0].startswith("30") and len(m[0]) % 2 == 0 and key_kind(bytes.fromhex(m[0])):
-                found.append(("der", *m.span()))
     found += [("jwt", *m.span()) for m in _SIGNED.finditer(text) if _signed(m[1])]
-    done = 0
-    for m in _START.finditer(text):
-        if m.start() >= done and (key := _key_at(text, m.start())):
-            found.append((key[0], m.start(), done := key[1]))
+    for starts, key_at in ((_START, _key_at), (_HEX_START, _hex_key_at)):
+        done = 0
+        for m in starts.finditer(text):
+            if m.start() >= done and (key := key_at(text, m.start())):
+                found.append((key[0], m.start(), done := key[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
