@@ -19,11 +19,24 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.workers import ship_by_value
 
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Digits alone are a phone number only after a word that says so; else they may be an id.
+_PHONE = (
+    r"(?:(?=[+(\d])(?<![\w+(.,/-])(?!\d{1,2}(?P<day>[ ./-])\d{1,2}(?P=day)(?:19|20)\d\d(?!\d))(?:"
+    r"(?:(?:\+|00 ?)1[ .-]?|1[ .-](?=\(?[2-9]))\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"  # +1 415 555 0100
+    r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d(?P<sep>[ .-]))[2-9]\d\d(?(sep)(?P=sep)|[ .-])\d{4}"  # (415) 555-0100, 415-555-0100
+    r"|00[3-5]\d{9,12}"  # 0049301234567
+    rf"|(?:\+|00 ?(?!\d{{8}}))(?=[1-9])(?=(?:[ ./()-]{{0,3}}\d){{8}}){_COUNTRY}[ ./-]?(?:\(0\) ?)?\(?\d{{1,11}}\)?(?:[ ./-]\d{{2,8}}){{0,4}}"
+    r"|(?<!\d )(?=(?:[ ./()-]{0,3}\d){9})(?:\(0[1-9]\d{0,4}\) ?|0[1-9]\d{0,4}(?: ?[/-] ?| ))\d{2,8}(?:[ -]\d{2,5}){0,4}"  # 030 1234567
+    r"|0[1-9](?:\.\d\d){4})"
+    r"|(?=[TtPpFfMmCc])\b(?i:tel|telephone|telefon|téléphone|teléfono|phone|fon|fax|mobile?|cell|call)\b[.:]{0,2} ?(?:\d{7,15}|\d{3}[ -]\d{4}))"
+    r"(?![\w:]|[.,/-]\d)"
+)
 _PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
-    "phone": r"(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\w)",
+    "phone": _PHONE,
     "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Sr|Sra|Mme)\.? [^\W\d_]{2,}(?: (?=[A-ZÀ-Þ])[^\W\d_]{2,})?",
 }
 _ENTITY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in _PATTERNS.items()))
@@ -33,6 +46,10 @@ _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLM
 _PLACE = {c: (group, i) for group in _CLASSES for i, c in enumerate(group)}
 
 
+_PREFIX = re.compile(
+    rf"(?P<word>[^\W\d_]+[.:]* ?)?(?:(?:\+|00 ?){_COUNTRY}[ ./-]?(?:\(0\))?|1(?=[ .-])|\(?0)?")
+
+
 def _permute(values: list[int], sizes: list[int], key: bytes, rounds: int = 8) -> list[int]:
     """A keyed permutation of all value lists with these sizes."""
     halves = [range(0, len(values), 2), range(1, len(values), 2)]
@@ -71,8 +88,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         head, dot, top = value.rpartition(".")
         return _letters(head, key) + dot + top
     if kind == "phone":
-        head, rest = re.match(r"(\+\d{1,3})(.*)", value).groups()
-        return head + _letters(rest, key + head.encode())
+        # Country and trunk prefix stay, so one number has one surrogate however it is written.
+        at = _PREFIX.match(value).end()
+        digits = iter(_letters("".join(re.findall(r"\d", value[at:])), key))
+        return value[:at] + re.sub(r"\d", lambda _: next(digits), value[at:])
     if kind == "name":
         title, _, name = value.partition(" ")
         return f"{title} {_letters(name[:-1], key + name[-1].encode())}{name[-1]}"
