@@ -4,7 +4,8 @@ A surrogate comes from a keyed permutation (a Feistel network over characters) o
 strings with the same format: digits stay digits, vowels vowels, capitals capitals, and
 accented letters accented. One value therefore gets the same surrogate in every document,
 and two values never share one, without comparing documents. Addresses keep valid octets,
-card numbers their check digit, names their title and last letter, which carry gender.
+card numbers their check digit, names their title and last letter, which carry gender. Letters of any script are replaced by
+letters of the same script, and no value is its own surrogate.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import sys
+import unicodedata
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,44 +36,83 @@ _PHONE = (
     r"|(?=[TtPpFfMmCc])\b(?i:tel|telephone|telefon|téléphone|teléfono|phone|fon|fax|mobile?|cell|call)\b[.:]{0,2} ?(?:\d{7,15}|\d{3}[ -]\d{4}))"
     r"(?![\w:]|[.,/-]\d)"
 )
+# What no surname starts with; scripts without capitals have none of these.
+_SMALL = "".join(c for c in map(chr, range(97, 0xFFFF)) if unicodedata.category(c) == "Ll")
 _PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
     "phone": _PHONE,
-    "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Sr|Sra|Mme)\.? [^\W\d_]{2,}(?: (?=[A-ZÀ-Þ])[^\W\d_]{2,})?",
+    "name": rf"\b(?:Mr|Mrs|Ms|Herr|Frau|Sr|Sra|Mme)\.? [^\W\d_]{{2,}}(?: (?![{_SMALL}])[^\W\d_]{{2,}})?",
 }
 _ENTITY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in _PATTERNS.items()))
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
             "áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ",
-            "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
+            "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
+            "çčćďłñńňřśšťžź", "ÇČĆĎŁÑŃŇŘŚŠŤŽŹ", "ãåæøõőűůąęěýō", "ÃÅÆØÕŐŰŮĄĘĚÝŌ",
+            "йщ", "ЙЩ", "ёыії", "ЁЫІЇ", "αεηιουω", "ΑΕΗΙΟΥΩ", "άέήίόύώ", "ΆΈΉΊΌΎΏ",
+            "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת",
+            "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严武戴莫孔向汤",
+            "伟芳娜秀英敏静丽强磊军洋勇艳杰娟涛明超兰霞平刚桂芬玲华红玉萍鹏辉建国文斌宇浩凯健俊帆雪婷慧莹倩佳琳欣怡梅春云飞"]
 _PLACE = {c: (group, i) for group in _CLASSES for i, c in enumerate(group)}
 
 
+_OTHERS: dict[tuple[str, str], str] = {}  # all other letters and digits, filled when first needed
+
+
+def _script(char: str) -> tuple[str, str]:
+    return unicodedata.name(char, "").split(" ")[0], unicodedata.category(char)
+
+
+def _place(char: str) -> tuple[str, int] | None:
+    """The characters that may stand for ``char``, and its place among them; None if it stays."""
+    if char in _PLACE or char.isascii():
+        return _PLACE.get(char)
+    if not _OTHERS:
+        found = defaultdict(list)
+        for c in map(chr, range(128, sys.maxunicode)):
+            if c not in _PLACE and unicodedata.category(c) in ("Lu", "Ll", "Lo", "Nd"):
+                found[_script(c)].append(c)
+        _OTHERS.update({k: "".join(v) for k, v in found.items()})
+    group = _OTHERS.get(_script(char), "")
+    return (group, group.index(char)) if len(group) > 1 and char in group else None
+
+
 _PREFIX = re.compile(
-    rf"(?P<word>[^\W\d_]+[.:]* ?)?(?:(?:\+|00 ?){_COUNTRY}[ ./-]?(?:\(0\))?|1(?=[ .-])|\(?0)?")
+    rf"(?:[^\W\d_]+[.:]* ?)?(?:(?:\+|00 ?){_COUNTRY}[ ./-]?(?:\(0\))?|1(?=[ .-])|\(?0)?")
 
 
-def _permute(values: list[int], sizes: list[int], key: bytes, rounds: int = 8) -> list[int]:
-    """A keyed permutation of all value lists with these sizes."""
+def _mix(values: list[int], sizes: list[int], key: bytes, back: bool = False, rounds: int = 8) -> list[int]:
+    """A keyed permutation of all value lists with these sizes, or its inverse."""
     halves = [range(0, len(values), 2), range(1, len(values), 2)]
     values = list(values)
-    for r in range(rounds):
+    for r in reversed(range(rounds)) if back else range(rounds):
         fixed, moved = halves[r % 2], halves[1 - r % 2]
         seen = repr((r, sizes, [values[i] for i in fixed])).encode()
         stream = hmac.new(key, seen, hashlib.sha256).digest()
         while len(stream) < 4 * len(moved):
             stream += hmac.new(key, stream[-32:] + seen, hashlib.sha256).digest()
         for n, i in enumerate(moved):
-            values[i] = (values[i] + int.from_bytes(stream[4 * n : 4 * n + 4])) % sizes[i]
+            step = int.from_bytes(stream[4 * n : 4 * n + 4])
+            values[i] = (values[i] + (-step if back else step)) % sizes[i]
     return values
 
 
+def _permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
+    """A keyed permutation that leaves no value list as it is."""
+    if not values:
+        return []
+    # One step on between mixing and unmixing: what differs there differs here too.
+    mixed = _mix(values, sizes, key)
+    mixed[0] = (mixed[0] + 1) % sizes[0]
+    return _mix(mixed, sizes, key, back=True)
+
+
 def _letters(text: str, key: bytes) -> str:
-    at = [i for i, c in enumerate(text) if c in _PLACE]
-    groups = [_PLACE[text[i]] for i in at]
+    places = [(i, *place) for i, c in enumerate(text) if (place := _place(c))]
     out = list(text)
-    for i, (group, _), v in zip(at, groups, _permute([p for _, p in groups], [len(g) for g, _ in groups], key)):
+    new = _permute([p for _, _, p in places], [len(g) for _, g, _ in places], key)
+    for (i, group, _), v in zip(places, new):
         out[i] = group[v]
     return "".join(out)
 
@@ -79,6 +122,12 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _name(name: str, key: bytes) -> str:
+    # Only scripts with capitals have last letters that carry gender.
+    last = name[-1] if name[-1].lower() != name[-1].upper() else ""
+    return _letters(name[: len(name) - len(last)], key + last.lower().encode()) + last
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement for a value; equal values get equal ones, different ones differ."""
     key = key + kind.encode()
@@ -94,7 +143,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return value[:at] + re.sub(r"\d", lambda _: next(digits), value[at:])
     if kind == "name":
         title, _, name = value.partition(" ")
-        return f"{title} {_letters(name[:-1], key + name[-1].encode())}{name[-1]}"
+        return f"{title} {_name(name, key)}"
     digits = re.sub(r"\D", "", value)
     if _check_digit(digits[:-1]) == digits[-1]:
         body = _letters(value[:-1], key + b"valid")
