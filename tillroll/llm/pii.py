@@ -142,8 +142,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         digits = iter(_letters("".join(re.findall(r"\d", value[at:])), key))
         return value[:at] + re.sub(r"\d", lambda _: next(digits), value[at:])
     if kind == "name":
-        title, _, name = value.partition(" ")
-        return f"{title} {_name(name, key)}"
+        # Each part by itself, so a surname has one surrogate with and without given name.
+        title, *given, surname = value.split(" ")
+        return " ".join([title, *(_name(g, key + b"given") for g in given), _name(surname, key)])
     digits = re.sub(r"\D", "", value)
     if _check_digit(digits[:-1]) == digits[-1]:
         body = _letters(value[:-1], key + b"valid")
