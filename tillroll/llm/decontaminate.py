@@ -12,12 +12,13 @@ compared with all documents, so neither documents nor items are shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.workers import ship_by_value
@@ -195,6 +196,18 @@ def benchmark_matches(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a test item; rows without an id stay."""
-    leaked = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a test item, whatever their ids."""
+    ship_by_value()
+    kept = docs
+    for block in _blocks(benchmark, BLOCK_CHARS):
+        block.index(_common_words(docs, block))
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        kept = kept.filter(_is_clean(shared)(F.col("text")))
+    return kept
+
+
+def _is_clean(shared: Broadcast) -> Callable[[Column], Column]:
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([all(m[1] < MIN_SCORE for m in shared.value.matches(t)) for t in texts], dtype=bool)
+
+    return F.pandas_udf(run, "boolean")
