@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import (
-    bpe, credentials, decontaminate, licenses, passages, pii, quality, simhash, toxicity,
+    bpe, credentials, decontaminate, licenses, passages, pii, quality, repeats, simhash, toxicity,
 )
 
 
@@ -63,3 +63,8 @@ def personal_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return passages.remove_repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without word sequences that stand earlier."""
+    return repeats.kept_digests(_table(spark, sf_dir, "documents"))
