@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import delivery_rules as R
 from tillroll.plans.merge import delivered_receipts
+from tillroll.sources import array_files
 from tillroll.sources import delivery as D
 
 # Made-up delivery lines for the test, one file per framing plus defects.
@@ -80,7 +81,7 @@ def test_field_presence_matches_rules(spark, sf001, odd, which):
 @pytest.mark.parametrize("which", [0, 1, 2])
 def test_array_files_match_rules(spark, sf001, odd, which):
     rows = _inputs(spark, sf001, odd)[which]
-    elements, rejected = D.scan_json_array(_df(spark, rows))
+    elements, rejected = array_files.scan_json_array(_df(spark, rows))
     want_el, want_bad = R.array_files(rows)
     assert sorted(tuple(r) for r in elements.collect()) == want_el
     assert sorted(r[0] for r in rejected.collect()) == want_bad
@@ -89,7 +90,7 @@ def test_array_files_match_rules(spark, sf001, odd, which):
 def test_hand_lines_cover_every_status(spark):
     statuses = {r.status for r in D.classify_delivery_lines(_df(spark, HAND_LINES)).collect()}
     assert statuses == {"ok", "corrupt", "missing_key", "bad_value"}
-    elements, _ = D.scan_json_array(_df(spark, HAND_LINES))
+    elements, _ = array_files.scan_json_array(_df(spark, HAND_LINES))
     assert elements.count() == 6  # a.json, b.json and d.json are arrays of two; c.json is not
 
 

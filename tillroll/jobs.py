@@ -18,6 +18,7 @@ from tillroll.plans import model as M
 from tillroll.plans import refresh as RF
 from tillroll.plans import quality as Q
 from tillroll.plans import receipts as R
+from tillroll.sources import array_files as AF
 from tillroll.sources import delivery as D
 from tillroll.sources import sinks as S
 from tillroll.sources.docs import Exports
@@ -256,7 +257,7 @@ def dq_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elements of array files; writes the list of files that are not one JSON array."""
     x = _exports(spark, source_dir)
-    elements, rejected = D.scan_json_array(x.lines)
+    elements, rejected = AF.scan_json_array(x.lines)
     rejected.write.mode("overwrite").parquet(
         session.output_dir(spark, "rejected_array_files")
     )

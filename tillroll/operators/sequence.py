@@ -62,3 +62,27 @@ def exclusive_prefix_sum(
         )
         .drop("_bucket", "_bucket_offset")
     )
+
+
+def sums_before(df: DataFrame, key: str, order: str, sums: dict[str, str], step: int = 10_000) -> DataFrame:
+    """Add, for each ``name: weight`` of ``sums``, the total weight of the key's earlier rows.
+
+    ``order`` is a non-negative integer that numbers the rows of a key without large gaps,
+    such as a line number. Every ``step`` numbers form a part of their own, so a key that
+    holds most rows is still summed by many tasks; only one row per part is ever brought
+    together, to add up the parts before it.
+    """
+    part = F.floor(F.col(order) / step)
+    keyed = df.withColumn("_part", part)
+    totals = keyed.groupBy(key, "_part").agg(*[F.sum(w).alias(f"_{name}") for name, w in sums.items()])
+    parts_before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_part", *[F.sum(f"_{name}").over(parts_before).alias(f"_{name}") for name in sums])
+    rows_before = Window.partitionBy(key, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    return keyed.join(offsets, [key, "_part"]).select(
+        *[F.col(c) for c in df.columns],
+        *[
+            (F.coalesce(f"_{name}", zero) + F.coalesce(F.sum(w).over(rows_before), zero)).alias(name)
+            for name, w in sums.items()
+        ],
+    )

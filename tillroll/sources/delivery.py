@@ -1,11 +1,11 @@
-"""Raw delivery text: cleaning, strict JSON checks, classification and array files.
+"""Raw delivery text: cleaning, strict JSON checks and classification.
 
 A delivery is a set of text files of one collection each, held as rows of
 ``(file_name, line_no, collection, line)``. Records come one per line in one of three
 framings (bare lines; ``[`` and ``]`` on lines of their own with commas after records;
 ``[`` and ``]`` glued to the first and last record). Everything here is a per-line
-projection that Spark runs in one stage without a shuffle; only the array-file reader
-groups the lines of each file.
+projection that Spark runs in one stage without a shuffle. Files that are one JSON array
+as a whole are read by :mod:`tillroll.sources.array_files`.
 """
 
 from __future__ import annotations
@@ -289,7 +289,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     repaired = spread(lines).filter(~is_blank("line")).select(
         "file_name", "line_no", "collection", clean_record("line").alias("record")
     )
-    withdoc = repaired.withColumn("doc", parsed_once(parse_one(F.col("record"))))
+    return with_status(repaired.withColumn("doc", parsed_once(parse_one(F.col("record")))))
+
+
+def with_status(records: DataFrame) -> DataFrame:
+    """Add ``status`` and ``record_id`` to records parsed as ``doc`` (NULL: no JSON object)."""
     d, coll = F.col("doc"), F.col("collection")
     status = (
         F.when(d.isNull(), F.lit(STATUS_CORRUPT))
@@ -297,9 +301,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         .when(~values_ok(d, coll), F.lit(STATUS_BAD_VALUE))
         .otherwise(F.lit(STATUS_OK))
     )
-    return withdoc.withColumn("status", status).withColumn(
-        "record_id", get(d, "_id.$oid")
-    )
+    return records.withColumn("status", status).withColumn("record_id", get(d, "_id.$oid"))
 
 
 def classify_delivery_lines(lines: DataFrame) -> DataFrame:
@@ -346,45 +348,3 @@ def field_presence(lines: DataFrame) -> DataFrame:
     return per_key.join(totals, "collection").select(
         "collection", "field", "present_count", "null_count", "total_records"
     )
-
-
-# ---------------------------------------------------------------- array files
-
-
-def file_texts(lines: DataFrame) -> DataFrame:
-    """Each file's full text: its lines in ``line_no`` order joined by newlines.
-
-    A file delivered as one JSON array is one document, so, as with Spark's multi-line
-    JSON reader, each file is assembled and parsed by one task.
-    """
-    return lines.groupBy("file_name").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                lambda s: s.getField("line"),
-            ),
-            "\n",
-        ).alias("text")
-    )
-
-
-def scan_json_array(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Elements of files that parse as one strict JSON array, and the files that do not.
-
-    Returns ``(elements, rejected)``: elements as ``file_name, element_no, record_id``;
-    rejected files as ``file_name``. A file is read whole or not at all.
-    """
-    texts = file_texts(lines).withColumn("_arr", parse_one(F.col("text"), "ARRAY"))
-    rejected = texts.filter(F.col("_arr").isNull()).select("file_name")
-    elements = texts.filter(F.col("_arr").isNotNull()).select(
-        "file_name",
-        F.posexplode(F.col("_arr").cast("array<variant>")).alias("element_no", "_el"),
-    )
-    return (
-        elements.select(
-            "file_name",
-            F.col("element_no").cast("long").alias("element_no"),
-            get(F.col("_el"), "_id.$oid").alias("record_id"),
-        ),
-        rejected,
-    )
