@@ -315,3 +315,79 @@ def upsert_items(docs, rows):
             out += [(rid, i["barcode"], i["description"], _try_float(i["finalPrice"], None), i["quantityPurchased"])
                     for i in (b["rewardsReceiptItemList"] or [])]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+# ---------------------------------------------------------------- whole files
+
+
+def file_records(rows):
+    """``(file, collection, record_no, text)`` of every record, however the file is framed."""
+    files = defaultdict(list)
+    for f, n, c, l in rows:
+        files[f, c].append((n, l))
+    for (f, c), ls in sorted(files.items()):
+        ls.sort()
+        try:
+            whole = json.loads("\n".join(l for _, l in ls), object_pairs_hook=_reject_dupes, parse_constant=_reject_constant)
+        except ValueError:
+            whole = None
+        texts = [json.dumps(e) for e in whole] if isinstance(whole, list) else [clean(l) for _, l in ls if not blank(l)]
+        yield from ((f, c, i, t) for i, t in enumerate(texts, 1))
+
+
+def as_lines(rows):
+    """A delivery as one record a line, in the same order."""
+    return [(f, i, c, t) for f, c, i, t in file_records(rows)]
+
+
+def rejected_values(number, rows):
+    """Needs rows whose files are not arrays, so that numbers are seen as written."""
+    out = []
+
+    def check(fields, test, expected, o, item_no, head):
+        for f in fields:
+            v = o.get(f)
+            if v is None or test(v):
+                continue
+            text = v if isinstance(v, str) else json.dumps(v)
+            out.append((*head, f, item_no, text, expected))
+
+    def fits_int(v):
+        return isinstance(v, str) and bool(re.fullmatch(r"\s*[+-]?\d+(\.0*)?\s*", v)) and -(2**31) <= float(v) < 2**31
+
+    def fits_dec(v):
+        return isinstance(v, str) and _dec_ok(v)
+
+    for f, n, c, t in rows:
+        if parse_object(t) is None:
+            continue
+        o = json.loads(t, parse_int=str, parse_float=str)
+        rid = _get(o, ("_id", "$oid"))
+        scopes = [(c, o, 0)]
+        if c == "receipts" and isinstance(o.get("rewardsReceiptItemList"), list):
+            scopes += [("items", it, i) for i, it in enumerate(o["rewardsReceiptItemList"], 1) if isinstance(it, dict)]
+        for scope, obj, item_no in scopes:
+            head = (number, f, n, c, rid)
+            check(INTS.get(scope, []), fits_int, "integer", obj, item_no, head)
+            check(DECS.get(scope, []), fits_dec, "decimal", obj, item_no, head)
+            check(BOOLS.get(scope, []), _bool_ok, "boolean", obj, item_no, head)
+    return out
+
+
+def versions(docs, deliveries):
+    """Receipt versions by ``(id, modify date)``; deliveries as lines, oldest first."""
+    best = {(r[0], r[7]): r for r in base_receipts(docs).values()}
+    for rows in deliveries:
+        for _, _, o in ok_objects(rows, "receipts"):
+            r = delivered_receipt(o)
+            best[r[0], r[7]] = r
+    chains = defaultdict(list)
+    for (rid, at), r in best.items():
+        chains[rid].append((at is not None, at or _dt.datetime.min, at, r))
+    out = []
+    for rid, chain in chains.items():
+        chain.sort(key=lambda v: v[:2])
+        for i, (*_, at, r) in enumerate(chain):
+            last = i == len(chain) - 1
+            out.append((rid, i + 1, r[12], r[13], at, None if last else chain[i + 1][2], last))
+    return out

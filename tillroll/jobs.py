@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import session
 from tillroll.plans import approximate as AP
 from tillroll.plans import brands as B
+from tillroll.plans import deliveries as DL
 from tillroll.plans import incremental as INC
 from tillroll.plans import merge as MG
 from tillroll.plans import model as M
@@ -327,6 +328,27 @@ def upsert_brands_from_delivery(spark: SparkSession, source_dir: str) -> DataFra
     return store.read("brands", version)
 
 
+def load_json_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the model tables from the latest delivery's JSON files alone; its receipts."""
+    x = _exports(spark, source_dir)
+    return DL.load_json_exports(spark, x.later_lines, session.output_dir(spark, "json_exports"))
+
+
+def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply both deliveries, each as a new version of the model; what each one changed."""
+    x = _exports(spark, source_dir)
+    return DL.apply_deliveries(spark, x, session.output_dir(spark, "model_chain"))
+
+
+def receipt_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return DL.receipt_version_history(spark, x, session.output_dir(spark, "receipt_history"))
+
+
+def rejected_field_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DL.rejected_field_values(_exports(spark, source_dir))
+
+
 def load_model(spark: SparkSession, source_dir: str) -> DataFrame:
     counts, _ = RF.load_model(spark, _exports(spark, source_dir), session.output_dir(spark, "model"))
     return counts

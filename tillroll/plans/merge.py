@@ -14,12 +14,12 @@ applying the same lines twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import epoch_ms_to_ts
 from tillroll.session import shared_dir
-from tillroll.operators.sequence import exclusive_prefix_sum
+from tillroll.operators.sequence import sums_before
 from tillroll.plans.model import (
     BRAND_COLUMNS,
     ITEM_COLUMNS,
@@ -78,14 +78,14 @@ _ITEM_TYPES = {
     "quantity_purchased": "int",
     "user_flagged_quantity": "int",
 }
-_ITEM_BOOLEANS = {"needs_review", "prevent_target_gap_points", "user_flagged_new_item"}
+ITEM_BOOLEANS = {"needs_review", "prevent_target_gap_points", "user_flagged_new_item"}
 
 
 def delivered_item(item: Column) -> list[Column]:
     """Item columns (all but the generated id and parent id) from a delivered list element."""
     out = []
     for src, name, _ in ITEM_FIELDS:
-        if name in _ITEM_BOOLEANS:
+        if name in ITEM_BOOLEANS:
             out.append(to_boolean(field(item, src)).alias(name))
         elif _ITEM_TYPES.get(name) == "int":
             out.append(to_integer(field(item, src)).alias(name))
@@ -129,7 +129,8 @@ ORIGIN = ["_src", "file_name", "line_no"]
 
 
 def with_origin(df: DataFrame, src: int | None = None) -> DataFrame:
-    """Add the origin columns: ``_src`` (0 = export, 1 = delivery) and the delivered line.
+    """Add the origin columns: ``_src`` (0 = export, else the delivery's number) and the
+    delivered line.
 
     Rows that already carry them keep them.
     """
@@ -196,20 +197,20 @@ def replaced_items(
             F.array().cast("array<variant>"),
         ).alias("_items"),
     ).withColumn("_n", F.size("_items")).filter(F.col("_n") > 0)
-    # One integer order for (file, line): rank of the file among delivered files * 2^32
-    # plus the line number. The file table has one row per delivered file.
-    files = lists.select("file_name").distinct().withColumn(
-        "_file_rank", F.dense_rank().over(_all_rows_window())
+    # The numbering reads its input twice; the input derives from parsing and merging the
+    # delivery, so it is written once to the shared checkpoint folder instead of being
+    # recomputed. It holds only replaced receipts.
+    shared_dir(lists.sparkSession)
+    lists = lists.checkpoint()
+    # One row per delivered file, so a window over all of them is small.
+    files = lists.groupBy("file_name").agg(F.sum("_n").alias("_in_file")).select(
+        "file_name",
+        F.coalesce(F.sum("_in_file").over(_all_rows_window().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_before_file"),
     )
-    ordered = lists.join(files, "file_name").withColumn(
-        "_order", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("line_no")
+    based = sums_before(lists, "file_name", "line_no", {"_in_file": "_n"}).join(files, "file_name").withColumn(
+        "_base", F.col("_before_file") + F.col("_in_file")
     )
-    # The numbering reads its input three times (range, totals, running sums); the input
-    # derives from parsing and merging the delivery, so it is written once to the shared
-    # checkpoint folder instead of being recomputed. It holds only replaced receipts.
-    shared_dir(ordered.sparkSession)
-    ordered = ordered.checkpoint()
-    based = exclusive_prefix_sum(ordered, "_order", "_n", "_base")
     return based.select(
         "receipt_id", "_base", F.posexplode("_items").alias("_pos", "_item")
     ).select(
@@ -265,7 +266,7 @@ def items_after(
         F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ORIGIN
     ]
     changed = merged.join(before, same, "left_anti")
-    winners = changed.filter(F.col("_src") == 1).select("receipt_id", "file_name", "line_no")
+    winners = changed.filter(F.col("_src") > 0).select("receipt_id", "file_name", "line_no")
     kept_items = items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
     if start_id is None:
         start_id = items.agg(F.coalesce(F.max("receipt_item_id"), F.lit(0))).scalar()
@@ -296,8 +297,6 @@ def exported_item_count(receipt_docs: DataFrame) -> Column:
 
 def _all_rows_window():
     # Used only on the table of delivered file names: one row per file, a small table.
-    from pyspark.sql import Window
-
     return Window.orderBy("file_name")
 
 

@@ -7,12 +7,15 @@ schema yields them: ``user_docs``, ``brand_docs``, ``receipt_docs`` and the raw
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 USER_DOCS = "user_docs"
 BRAND_DOCS = "brand_docs"
 RECEIPT_DOCS = "receipt_docs"
 EXPORT_LINES = "export_lines"
+LATER_EXPORT_LINES = "later_export_lines"
 
 COLLECTIONS = (USER_DOCS, BRAND_DOCS, RECEIPT_DOCS)
 
@@ -49,6 +52,23 @@ class Exports:
     def lines(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, EXPORT_LINES)
 
+    @property
+    def later_lines(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, LATER_EXPORT_LINES)
+
+    def fingerprint(self, *names: str) -> str:
+        """Changes whenever a file of one of the named tables does."""
+        jvm = self.spark.sparkContext._jvm
+        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = []
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(self.source_dir, name))
+            files = path.getFileSystem(hconf).listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
     def check_exist(self, names=COLLECTIONS) -> None:
         """Fail before any work if an input table is missing."""
         jvm = self.spark.sparkContext._jvm
