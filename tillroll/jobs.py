@@ -19,6 +19,7 @@ from tillroll.plans import model as M
 from tillroll.plans import refresh as RF
 from tillroll.plans import quality as Q
 from tillroll.plans import receipts as R
+from tillroll.plans import scorecards as SC
 from tillroll.sources import array_files as AF
 from tillroll.sources import delivery as D
 from tillroll.sources import sinks as S
@@ -33,6 +34,28 @@ def _exports(spark: SparkSession, source_dir: str) -> Exports:
     return Exports(spark, source_dir)
 
 
+# ---------------------------------------------------------------- brand scorecards
+
+
+def brand_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return SC.brand_monthly_scorecard(x.receipts, x.brands)
+
+
+def new_user_brand_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return SC.new_user_brand_scorecard(x.users, x.receipts, x.brands)
+
+
+def brand_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _exports(spark, source_dir)
+    return SC.brand_pairs_bought_together(x.receipts, x.brands)
+
+
+def receipt_item_brand_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.receipt_item_brand_share(_exports(spark, source_dir))
+
+
 # ---------------------------------------------------------------- model tables
 
 

@@ -53,3 +53,29 @@ def rank_desc(
 def top_one(df: DataFrame, *order) -> DataFrame:
     """The first row under ``order`` (Spark plans this as a distributed take-ordered)."""
     return df.orderBy(*order).limit(1)
+
+
+def rank_all_desc(df: DataFrame, value: str, out: str = "rk", values_per_range: int = 1_000_000) -> DataFrame:
+    """Add ``out`` = SQL ``rank()`` over all rows ordered by ``value`` descending.
+
+    The distinct values are cut into ranges of about equal size at their quantiles. Each
+    range is ordered by a task of its own, and the rows in higher ranges are added to its
+    ranks. ``value`` must be a number without NULLs.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
+    values = df.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    n_ranges = values.count() // values_per_range + 1
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = values.agg(F.percentile_approx("_value", shares, 100 * n_ranges)).first()[0] if shares else []
+    higher_cuts = [(F.lit(cut) > F.col("_value")).cast("int") for cut in cuts or []]
+    placed = values.withColumn("_range", sum(higher_cuts, F.lit(0)))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_range").agg(F.sum("_rows").alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(before.orderBy("_range")), F.lit(0)).alias("_higher")
+    )
+    within = before.partitionBy("_range").orderBy(F.desc("_value"))
+    ranks = placed.join(totals, "_range").select(
+        "_value", (F.col("_higher") + F.coalesce(F.sum("_rows").over(within), F.lit(0)) + 1).cast("int").alias(out)
+    )
+    return df.join(ranks, df[value] == ranks["_value"]).drop("_value")
