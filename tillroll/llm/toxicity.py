@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 import pandas as pd
@@ -63,10 +64,10 @@ def _steps(x_pos, x_unl, n_words: int, prior: float, epochs: int, rate: float, d
 
 
 def fit(
-    positive: list[set[str]], unlabelled: list[set[str]], prior: float,
+    positive: list[Collection[str]], unlabelled: list[Collection[str]], prior: float,
     min_texts: int = 3, min_errors: float = 3.0, epochs: int = 400, rate: float = 0.05, decay: float = 1e-4,
 ) -> dict[str, float]:
-    """Word weights; the bias is under ``""``. 
+    """Word weights from the distinct words of texts; the bias is under ``""``.
 
     Words enter the model if at least ``min_texts`` toxic texts hold them and their share
     of toxic and of unlabelled texts differs by ``min_errors`` standard errors.
@@ -94,27 +95,37 @@ def fit(
     return {**{n: float(x) for n, x in zip(names, w)}, "": float(w[-1])}
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 6000, max_chars: int = 8000
-) -> dict[str, float]:
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> dict[str, float]:
     """Fit on the labelled rows outside the held-out fold.
 
-    At most ``max_texts`` toxic and as many other texts, each of at most ``max_chars``
-    characters, reach the driver; which ones is decided by a hash of the id. The labels of
-    the other texts are not used, except that all training labels give the class prior.
+    At most ``max_texts`` toxic texts and as many of all labelled ones are used; a hash of
+    the id decides which. They are chosen from the labels alone, so this bounded list of ids
+    goes to the documents and no text is shuffled. Of each whole text its distinct words
+    reach the driver. Which of the texts that stand for unlabelled ones are toxic is not
+    used; all training labels together give the class prior.
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy(
         "doc_id").agg(F.max("toxic").alias("toxic"))
     share = known.agg(F.avg("toxic")).first()[0]
     if not share:
         return fit([], [], 0.0)
-    texts = docs.filter(F.length("text") <= max_chars).select("doc_id", "text").join(known, "doc_id")
 
-    def sample(rows: DataFrame) -> list[set[str]]:
-        chosen = rows.orderBy(F.xxhash64("doc_id"), "text").limit(max_texts).select("text")
-        return [text_words(r.text) for r in chosen.toLocalIterator()]
+    def some(rows: DataFrame, use: str) -> DataFrame:
+        chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+        return chosen.select("doc_id", F.lit(use).alias("use"))
+
+    chosen = some(known.filter("toxic = 1"), "toxic").unionByName(some(known, "any"))
+    ship_by_value()
+
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([" ".join(text_words(t)) for t in texts], dtype=object)
 
-    return fit(sample(texts.filter("toxic = 1")), sample(texts), min(share, 0.95))
+    words = F.pandas_udf(distinct_words, "string")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    samples, same = {"toxic": [], "any": []}, {}
+    for use, found in texts.select("use", words("text")).collect():
+        samples[use].append([same.setdefault(w, w) for w in found.split()])
+    return fit(samples["toxic"], samples["any"], min(share, 0.95))
 
 
 def toxicity(text: Column, weights: dict[str, float]) -> Column:
