@@ -127,17 +127,20 @@ def near_duplicate_groups(
 def keep_one_per_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one row of every near-duplicate group: the one with the smallest id."""
+    """``docs`` with one row of every near-duplicate group: the one with the smallest id.
+
+    Rows with the same id and text count as one. All columns are kept, whatever their names.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col)
     first = groups.groupBy("group").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("_first")
-    ).select(F.col("_first.id").alias("_id"), F.col("_first.text_key").alias("_key"))
-    keyed = docs.withColumn("_key_of_text", F.xxhash64(text_col))
-    kept = keyed.join(
-        first, keyed[id_col].eqNullSafe(first["_id"]) & (F.col("_key_of_text") == F.col("_key")),
-        "left_semi",
     )
-    return kept.dropDuplicates([id_col, "_key_of_text"]).drop("_key_of_text")
+    # One key for both steps, so that the texts are moved once.
+    key = max(docs.columns, key=len) + "_key"
+    row_key = lambda id_, text_key: F.concat_ws(":", F.coalesce(id_.cast("string"), F.lit("")), text_key.cast("string"))
+    chosen = first.select(row_key(F.col("_first.id"), F.col("_first.text_key")).alias(key))
+    keyed = docs.withColumn(key, row_key(F.col(id_col), F.xxhash64(text_col)))
+    return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def simhash_components(documents: DataFrame) -> DataFrame:
