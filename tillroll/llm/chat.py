@@ -26,7 +26,7 @@ from tillroll.llm.workers import ship_by_value
 
 OPEN, COLON, CLOSE = "### ", ": ", "</turn>\n"
 _BATCH_BYTES = 4_000_000
-_TURN = re.compile(r"### (.*?): (.*?)</turn>\n", re.DOTALL)
+_TURN = re.compile(r"### ((?:\\.|[^\\:])*): (.*)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
