@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already holds, to the byte.
 
-Every 50-byte string is filed under its smallest 16-byte hash, so equal strings meet in one
+Every 50-byte string is filed under its smallest hash of 24 bytes, so equal strings meet in one
 place wherever they stand. Neighbouring strings with the same smallest hash travel as one
 run. Documents are dealt into groups of a bounded size, which first exchange only the hashes
 of their runs, each once; the bytes of a run are sent only if another document has its hash
@@ -14,6 +14,7 @@ buckets puts the rest in place, and neighbours with a common prefix of 50 bytes
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from tillroll.llm.workers import ship_by_value
 
 LENGTH = 50
 GROUP_BYTES = 8_000_000
-_GRAM = 16
-_BATCH_BYTES = 1_000_000
+_GRAM = 24
+_BATCH_BYTES = 50_000
 _LAST = 2**63 - 1
 _SEVERAL = np.uint64(1)
 
@@ -38,9 +39,9 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(1, np.int64), np.zeros(0, np.uint64)
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     a, b = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-    h = (eight[:-8] ^ (eight[8:] * b)) * a
+    h = ((eight[:-16] * a ^ eight[8:-8]) * b ^ eight[16:]) * a
     h = (h ^ (h >> np.uint64(31))) * b
-    for step in (1, 2, 4, 8, 16, LENGTH - _GRAM + 1 - 32):
+    for step in (1, 2, 4, 8, LENGTH - _GRAM + 1 - 16):
         h = np.minimum(h[:-step], h[step:])
     cuts = np.concatenate([[0], np.flatnonzero(h[1:] != h[:-1]) + 1, [len(h)]])
     # The smallest of many hashes is small; spread them evenly, leaving the last bit free.
@@ -50,26 +51,33 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def sort_suffixes(text: bytes) -> list[int]:
     """Suffix starts in the order of at least their first 50 bytes."""
     n = len(text)
-    smaller = bytearray(n + 1)
-    for i in range(n - 2, -1, -1):
-        smaller[i] = text[i] < text[i + 1] or text[i] == text[i + 1] and smaller[i + 1]
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    ends = np.cumsum(counts)
-    heads, order = (ends - counts).tolist(), [-1] * n
-    direct = sorted((i for i in range(n) if smaller[i]), key=lambda i: text[i : i + LENGTH])
-    tails = np.bincount([text[i] for i in direct], minlength=256) if direct else np.zeros(256, int)
-    places = (ends - tails).tolist()
-    for i in direct:
-        order[places[text[i]]] = i
-        places[text[i]] += 1
-    if n:  # the end of the text is smaller than any suffix and puts the last one in place
-        order[heads[text[-1]]] = n - 1
-        heads[text[-1]] += 1
+    if not n:
+        return []
+    letters = np.frombuffer(text, np.uint8)
+    # A suffix compares with its successor as the next two bytes that differ do.
+    rises = np.zeros(n, bool)
+    rises[:-1] = letters[:-1] < letters[1:]
+    differs = np.full(n, n - 1)
+    differs[:-1] = np.where(letters[:-1] != letters[1:], np.arange(n - 1), n - 1)
+    smaller = rises[np.minimum.accumulate(differs[::-1])[::-1]]
+    ends = np.cumsum(np.bincount(letters, minlength=256))
+    heads = np.concatenate([[0], ends[:-1]]).tolist()
+    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i : i + LENGTH])
+    # They fill the ends of their first byte's bucket.
+    counts = np.bincount(letters[direct], minlength=256) if direct else np.zeros(256, int)
+    shift = np.repeat(ends - np.cumsum(counts), counts)
+    places = np.full(n, -1)
+    places[np.arange(len(direct)) + shift] = direct
+    order, induced = places.tolist(), (~smaller).tolist()
+    # The end of the text is smaller than any suffix and puts the last one in place.
+    order[heads[text[-1]]] = n - 1
+    heads[text[-1]] += 1
     for at in range(n):
         i = order[at] - 1
-        if i >= 0 and not smaller[i]:
-            order[heads[text[i]]] = i
-            heads[text[i]] += 1
+        if i >= 0 and induced[i]:
+            letter = text[i]
+            order[heads[letter]] = i
+            heads[letter] += 1
     return order
 
 
@@ -163,8 +171,10 @@ def _ask_for_runs(buckets: int):
         rows = [(key[0], -1 - key[0], shared.tobytes(), b"", b"", b"")]
         for b, parts in _by_bucket(first, buckets):
             docs, hashes = (np.array([first[p][i] for p in parts], t) for i, t in ((0, np.int64), (1, np.uint64)))
+            # Runs that share only half of their hash are compared too, which changes nothing.
+            halves = hashes.astype(np.uint32)
             sizes = np.array([len(p) for p in parts], np.int32)
-            rows.append((key[0], b, b"".join(parts), sizes.tobytes(), docs.tobytes(), hashes.tobytes()))
+            rows.append((key[0], b, zlib.compress(b"".join(parts), 1), sizes.tobytes(), docs.tobytes(), halves.tobytes()))
         return pd.DataFrame(rows, columns=["group", "bucket", "parts", "sizes", "docs", "hashes"])
 
     return run
@@ -200,12 +210,12 @@ def _find_runs(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
         return asked.rename(columns={"parts": "answer"})[["group", "bucket", "answer"]]
     lists, holders, by_hash = [], {}, {}
     for parts, sizes, docs, hashes in zip(asked["parts"], asked["sizes"], asked["docs"], asked["hashes"]):
-        sizes = np.frombuffer(sizes, np.int32)
+        sizes, parts = np.frombuffer(sizes, np.int32), zlib.decompress(parts)
         ends = np.cumsum(sizes)
         cut = [parts[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
         own = np.frombuffer(docs, np.int64).tolist()
         lists.append((cut, own))
-        for part, doc, h in zip(cut, own, np.frombuffer(hashes, np.uint64).tolist()):
+        for part, doc, h in zip(cut, own, np.frombuffer(hashes, np.uint32).tolist()):
             if doc < holders.get(part, _LAST + 1):
                 holders[part] = doc
             by_hash.setdefault(h, set()).add(part)
@@ -250,7 +260,7 @@ def remove_repeated_passages(docs: DataFrame, group_bytes: int = GROUP_BYTES) ->
     than ``doc_id`` and ``text`` are ignored.
 
     A task holds about ``group_bytes`` of text (or one longer text) at a time, and all
-    different surroundings of one common 16-byte string.
+    different surroundings of one common 24-byte string.
     """
     ship_by_value()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
