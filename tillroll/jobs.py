@@ -257,7 +257,7 @@ def repair_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _exports(spark, source_dir)
     repaired = D.repair_export_lines(x.lines)
     S.write_json_lines_by_collection(
-        repaired.filter("valid"), session.output_dir(spark, "repaired_records")
+        repaired.filter("valid"), session.new_output_dir(spark, "repaired_records")
     )
     return repaired
 
@@ -265,7 +265,7 @@ def repair_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def classify_delivery_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every record line; writes ok records to staging, the rest to quarantine."""
     x = _exports(spark, source_dir)
-    root = session.output_dir(spark, "delivery")
+    root = session.new_output_dir(spark, "delivery")
     S.write_staging_and_quarantine(D.parsed_lines(x.lines), root)
     return S.read_classified(spark, root)
 
@@ -283,7 +283,7 @@ def scan_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _exports(spark, source_dir)
     elements, rejected = AF.scan_json_array(x.lines)
     rejected.write.mode("overwrite").parquet(
-        session.output_dir(spark, "rejected_array_files")
+        session.new_output_dir(spark, "rejected_array_files")
     )
     return elements
 
@@ -324,7 +324,7 @@ def upsert_receipts_from_delivery(spark: SparkSession, source_dir: str) -> DataF
     store.write_table(version, "receipt_items", items)
     store.publish({}, version=version)
     S.write_staging_and_quarantine(
-        parsed, session.output_dir(spark, "delivery_receipts"), materialize=False
+        parsed, session.new_output_dir(spark, "delivery_receipts"), materialize=False
     )
     return store.read("receipts", version).select(*M.RECEIPT_COLUMNS)
 
@@ -335,7 +335,7 @@ def upsert_users_from_delivery(spark: SparkSession, source_dir: str) -> DataFram
     version = store.publish({"users": MG.upsert_users(x.users, x.lines)})
     S.write_staging_and_quarantine(
         D.parsed_lines(x.lines.filter("collection = 'users'")),
-        session.output_dir(spark, "delivery_users"),
+        session.new_output_dir(spark, "delivery_users"),
     )
     return store.read("users", version)
 
@@ -346,7 +346,7 @@ def upsert_brands_from_delivery(spark: SparkSession, source_dir: str) -> DataFra
     version = store.publish({"brands": MG.upsert_brands(x.brands, x.lines)})
     S.write_staging_and_quarantine(
         D.parsed_lines(x.lines.filter("collection = 'brands'")),
-        session.output_dir(spark, "delivery_brands"),
+        session.new_output_dir(spark, "delivery_brands"),
     )
     return store.read("brands", version)
 
@@ -388,13 +388,13 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_model_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.export_model_json(
-        spark, _exports(spark, source_dir), session.output_dir(spark, "model_json")
+        spark, _exports(spark, source_dir), session.new_output_dir(spark, "model_json")
     )
 
 
 def build_item_brand_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.write_item_brand_fact(
-        spark, _exports(spark, source_dir), session.output_dir(spark, "item_brand_fact")
+        spark, _exports(spark, source_dir), session.new_output_dir(spark, "item_brand_fact")
     )
 
 

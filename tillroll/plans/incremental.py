@@ -18,6 +18,7 @@ from tillroll.operators.lookup import lookup
 from tillroll.plans.brands import rank_brands
 from tillroll.plans.merge import ORIGIN, apply_receipts, upsert_brands
 from tillroll.plans.model import build_brands, build_receipt_items, build_receipts
+from tillroll.session import shared_dir
 
 RANKING_COLUMNS = ["scanned_month", "brand_name", "receipt_count", "rk"]
 MONTH_KEY = "month_key"
@@ -73,7 +74,7 @@ def refresh_ranking(
 ) -> DataFrame:
     """Merge a delivery and bring the ranking table at ``table`` up to date.
 
-    If the table does not exist yet it is first written in full from the exports (the
+    If the table is not complete yet it is first written in full from the exports (the
     state before the delivery). Rerunning is safe: affected months are recomputed from
     the same merged tables and overwritten with the same rows.
     """
@@ -81,7 +82,8 @@ def refresh_ranking(
     old_items = build_receipt_items(receipt_docs)
     old_brands = build_brands(brand_docs)
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
+    # Spark leaves this file when a write is complete, so an interrupted one is done again.
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}/_SUCCESS")
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         full = ranking_from_model(old_receipts, old_items, old_brands)
         _with_key(full).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table)
@@ -89,16 +91,20 @@ def refresh_ranking(
     merged = apply_receipts(old_receipts, old_items, lines)
     receipts, items = merged["receipts"], merged["receipt_items"]
     brands = upsert_brands(brand_docs, lines)
-    months = affected_months(old_receipts, receipts, items, old_brands, brands)
+    shared_dir(spark)
+    months = affected_months(old_receipts, receipts, items, old_brands, brands).checkpoint()
     scoped = receipts.join(
         months.withColumnRenamed("scanned_month", "_m"),
         month_start("scanned_date") == F.col("_m"),
         "left_semi",
     ).drop(*ORIGIN)
     fresh = ranking_from_model(scoped, items, brands)
-    # Dynamic overwrite replaces exactly the partitions present in ``fresh``. A month
-    # left with no receipt at all after the merge has no partition to replace it.
-    _with_key(fresh).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    # Dynamic overwrite replaces exactly the months that have rows. Every affected month gets
+    # one row without a brand, so that one left without receipts loses its old rows too.
+    marks = months.select(
+        "scanned_month", *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in RANKING_COLUMNS[1:]]
+    )
+    _with_key(fresh.select(*RANKING_COLUMNS).unionByName(marks)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         MONTH_KEY
     ).parquet(table)
-    return spark.read.parquet(table).select(*RANKING_COLUMNS)
+    return spark.read.parquet(table).select(*RANKING_COLUMNS).filter(F.col("brand_name").isNotNull())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, for a job's written tables."""
     return "/".join([shared_dir(spark), "tillroll", *parts])
+
+
+def new_output_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder of its own for one run's tables, so that earlier results stay readable."""
+    return output_dir(spark, *parts, f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")

@@ -138,13 +138,13 @@ class DeliveryIngest(StreamJob):
     def publish_model(self, version: int) -> dict[str, DataFrame]:
         """Compact the model as of ``version`` into published tables and return them.
 
-        The snapshot is named by the batch version, so publishing the same version again
-        (a rerun with no new lines) rewrites the same folders; readers of the snapshot
-        store always see a complete version.
+        The snapshot is named by the batch version and never rewritten: a rerun with no new
+        lines finds it published. Readers of the snapshot store always see a complete version.
         """
         store = VersionedStore(self.spark, f"{self.root}/model")
         name = f"{version:020d}"
-        store.publish(self.model(version), version=name)
+        if not store.is_published(name):
+            store.publish(self.model(version), version=name)
         return {t: store.read(t, name) for t in ("users", "brands", "receipts", "receipt_items")}
 
     def summary(self, version: int) -> DataFrame:
