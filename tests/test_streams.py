@@ -134,3 +134,11 @@ def test_restart_gives_same_result(spark, sf001, job_name):
         }[job_name]()
         results.append(sorted((tuple(norm(v) for v in r) for r in out.collect()), key=key))
     assert results[0] == results[1]
+
+
+def test_quarantine_counts_match_rules(spark, sf0001):
+    rows = [tuple(r) for r in Exports(spark, sf0001).lines.select("file_name", "line_no", "collection", "line").collect()]
+    want = R.Counter((c, f, status) for f, _, c, status, _ in R.classify_all(rows) if status != "ok")
+    for _ in range(2):
+        got = {tuple(r)[:3]: r.line_count for r in jobs.stream_quarantine_by_reason(spark, sf0001).collect()}
+        assert got == dict(want) and got

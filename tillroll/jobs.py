@@ -457,6 +457,13 @@ def stream_delivery_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.summary(job.run(_delivery_stream(spark, x)))
 
 
+def stream_quarantine_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines by reason, following the quarantine the ingest stream writes."""
+    x = _exports(spark, source_dir)
+    job = ST.DeliveryIngest(spark, _stream_root(spark, "delivery_ingest", source_dir), x)
+    return job.quarantine_counts(job.run(_delivery_stream(spark, x)))
+
+
 def stream_monthly_brand_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brand line counts kept current by a stream whose per-receipt choice lives in
     Spark's state store."""

@@ -74,8 +74,6 @@ def _cut_lines():
             rows = [(None,) * 4 if d != d or t is None else cut(t, int(d)) for t, d in zip(lines, depths)]
             yield pd.DataFrame(rows, columns=["pieces", "commas", "arrays", "stray"])
 
-    # Spark reads the kind of UDF from the hints, which must be classes, not their names.
-    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(run, _CUT)
 
 

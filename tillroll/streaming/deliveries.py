@@ -147,6 +147,17 @@ class DeliveryIngest(StreamJob):
             store.publish(self.model(version), version=name)
         return {t: store.read(t, name) for t in ("users", "brands", "receipts", "receipt_items")}
 
+    def quarantine_counts(self, version: int) -> DataFrame:
+        """Quarantined lines per collection, file and reason, over all batches so far.
+
+        Each batch's quarantine is written once, with the stream's progress, so a restart
+        neither loses nor repeats a line.
+        """
+        lines = self._union("quarantine", version)
+        if lines is None:
+            lines = self.exports.lines.limit(0).withColumn("status", F.lit(""))
+        return lines.groupBy("collection", "file_name", "status").agg(F.count("*").alias("line_count"))
+
     def summary(self, version: int) -> DataFrame:
         """Rows per published model table and quarantined lines per collection."""
         model = self.publish_model(version)
