@@ -185,7 +185,9 @@ def build_receipt_items(receipt_docs: DataFrame, item_cols: list[str] | None = N
     build (default: all); fields behind other columns are not read.
     """
     fields = [f for f in ITEM_FIELDS if item_cols is None or f[1] in item_cols]
-    sized = with_item_fields(receipt_docs, *[f for f, _, _ in fields]).select(
+    # Rebuilding the lists only pays if it leaves fields out.
+    narrow = receipt_docs if item_cols is None else with_item_fields(receipt_docs, *[f for f, _, _ in fields])
+    sized = narrow.select(
         "export_seq",
         oid("_id").alias("receipt_id"),
         ITEM_LIST,
