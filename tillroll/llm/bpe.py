@@ -8,10 +8,12 @@ because a neighbour has merged meanwhile are skipped when they come up.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,29 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.workers import ship_by_value
+from tillroll.llm.workers import share, shared
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-_CACHED_WORDS = 500_000
+_CACHED = 250_000
+
+# The library knows the letters and digits of Unicode 16. These ranges came later.
+_LATER = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F"
+    r"\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6"
+    r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2"
+    r"\U00018E00-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+# Capitals that Python's tables may lack, with their small letters. Capital sigma is lowered
+# alike wherever it stands in a word.
+_LOWER = {
+    0x03A3: 0x03C3, 0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3,
+    0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
 
 
 def _byte_symbols() -> list[str]:
@@ -33,79 +54,101 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class _Known(dict):
+    """Results of ``make`` by string, worked out when first asked for; long strings are not kept."""
+
+    def __init__(self, make: Callable[[str], tuple[int, ...]]):
+        self.make = make
+
+    def __missing__(self, key: str) -> tuple[int, ...]:
+        value = self.make(key)
+        if len(key) < 64:
+            if len(self) >= _CACHED:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class WordCodec:
     """Encodes texts to token ids and turns ids into text."""
 
     def __init__(self, spec: dict):
         model = spec["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.merges = {}
-        for rank, (left, right) in enumerate(model["merges"]):
-            pair = self.ids[left], self.ids[right]
-            self.merges[pair] = rank, self.ids[left + right]
-        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.added = added
-        self.added_split = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
+        ids: dict[str, int] = model["vocab"]
+        symbols, end = _byte_symbols(), model["end_of_word_suffix"] or ""
+        self.inner = [ids.get(s) for s in symbols]
+        self.last = [ids.get(s + end) for s in symbols]
+        # Rank by both neighbours, and the joined symbol by rank.
+        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(model["merges"])}
+        self.joined = [ids[left + right] for left, right in model["merges"]]
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added_split = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.words = regex.compile(_pinned(split["pattern"]["Regex"]), regex.V1)
         self.spaces = regex.compile(r"\p{White_Space}+")
         self.controls = regex.compile(r"[\x1c-\x1f]")
-        self.bytes = _byte_symbols()
-        names = {i: t for t, i in {**self.ids, **added}.items()}
+        names = {i: t for t, i in {**ids, **self.added}.items()}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self.cache: dict[str, tuple[int, ...]] = {}
-
-    def encode_word(self, word: str) -> list[int]:
-        symbols = [self.bytes[b] for b in word.encode()]
-        symbols[-1] += self.end
-        ids = [self.ids[s] for s in symbols if s in self.ids]
-        n = len(ids)
-        left, right = list(range(-1, n - 1)), [*range(1, n), -1]
-        merges, queue = self.merges, []
-        for i in range(n - 1):
-            if found := merges.get((ids[i], ids[i + 1])):
-                queue.append(found[0] * n + i)
-        heapq.heapify(queue)
+        self.known_words = _Known(self.encode_word)
+        self.known_runs = _Known(self.encode_run)
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Token ids of one word, its neighbours joined in the order of their ranks."""
+        data = word.encode()
+        ids = [*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]
+        if None in ids:
+            ids = [i for i in ids if i is not None]
+        n, find = len(ids), self.ranks.get
+        left, right = list(range(-1, n - 1)), list(range(1, n + 1))
+        # The rank at which each symbol joins its right neighbour; queue entries that name another are stale.
+        ranks = [*map(find, zip(ids, ids[1:])), None]
+        queue = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
+        heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            j = right[i]
-            found = merges.get((ids[i], ids[j])) if j >= 0 else None
-            if not found or found[0] != rank:
+            rank, i = divmod(heappop(queue), n)
+            if ranks[i] != rank:
                 continue
-            ids[i], ids[j] = found[1], -1
-            right[i] = after = right[j]
-            if after >= 0:
+            gone, joined = right[i], self.joined[rank]
+            ids[i], ids[gone] = joined, None
+            ranks[i] = ranks[gone] = None
+            right[i] = after = right[gone]
+            if after < n:
                 left[after] = i
-                if found := merges.get((ids[i], ids[after])):
-                    heapq.heappush(queue, found[0] * n + i)
-            if (before := left[i]) >= 0 and (found := merges.get((ids[before], ids[i]))):
-                heapq.heappush(queue, found[0] * n + before)
-        return [i for i in ids if i >= 0]
-
-    def encode(self, text: str) -> list[int]:
+                if (rank := find((joined, ids[after]))) is not None:
+                    ranks[i] = rank
+                    heappush(queue, rank * n + i)
+            if (before := left[i]) >= 0:
+                ranks[before] = rank = find((ids[before], joined))
+                if rank is not None:
+                    heappush(queue, rank * n + before)
+        return tuple([i for i in ids if i is not None])
+
+    def encode_run(self, run: str) -> tuple[int, ...]:
+        """Token ids of a run of characters without white space."""
         out: list[int] = []
-        cache = self.cache
-        for part in self.added_split.split(text) if self.added_split else [text]:
+        for part in self.added_split.split(run) if self.added_split else [run]:
             if part in self.added:
                 out.append(self.added[part])
                 continue
-            # White space only separates words, so it need not be unified first. A capital
-            # sigma is lowered alike wherever it stands in a word.
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            # No word crosses white space, so whole runs between it are looked up at once.
-            # str.split() also splits at four control characters that are no white space.
-            runs = self.spaces.split(part) if self.controls.search(part) else part.split()
-            for run in runs:
-                ids = cache.get(run)
-                if ids is None:
-                    ids = tuple(i for word in self.words.findall(run) for i in self.encode_word(word))
-                    if len(cache) >= _CACHED_WORDS:
-                        cache.clear()
-                    if len(run) < 64:
-                        cache[run] = ids
-                out += ids
-        return out
+            if not part.isascii():
+                part = unicodedata.normalize("NFC", part).translate(_LOWER)
+            for word in self.words.findall(part.lower()):
+                out += self.known_words[word]
+        return tuple(out)
+
+    def encode(self, text: str) -> Iterator[int]:
+        # Nothing joins across white space, so each run between it is worked out once.
+        # str.split() also splits at four control characters that are no white space.
+        runs = self.spaces.split(text) if self.controls.search(text) else text.split()
+        return chain.from_iterable(map(self.known_runs.__getitem__, runs))
+
+
+def _pinned(pattern: str) -> str:
+    """The vocabulary's word pattern, with the library's letters, digits and white space."""
+    for kind in ("L", "N"):
+        own = rf"[\p{{{kind}}}--[{_LATER}]]"
+        pattern = pattern.replace(rf"[\p{{{kind}}}]", own)
+    return pattern.replace(r"[^\s\p{L}\p{N}]", rf"[^\p{{White_Space}}[[\p{{L}}\p{{N}}]--[{_LATER}]]]")
 
 
 def load_codec(path: str) -> WordCodec:
@@ -120,28 +163,29 @@ def encode_documents(
 
     ``vocabulary`` is a file the driver can open; its content is sent to the executors.
     """
-    ship_by_value()
-    codec = docs.sparkSession.sparkContext.broadcast(load_codec(vocabulary))
+    codec = share(docs.sparkSession, load_codec(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        rows = [codec.value.encode(t.as_py() or "") for t in texts]
+        encode_text = shared(codec).encode
+        rows = [np.fromiter(encode_text(t.as_py() or ""), np.int32) for t in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        flat = np.concatenate([np.array(r, np.int32) for r in rows] or [np.zeros(0, np.int32)])
+        flat = np.concatenate([*rows, np.zeros(0, np.int32)])
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
 
-    return docs.withColumn(into, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
+    # Spark copies a deterministic function into every use of its column and would encode twice.
+    once = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return docs.withColumn(into, once(F.col(text_col)))
 
 
 def decode_ids(
     docs: DataFrame, vocabulary: str, ids_col: str = "token_ids", into: str = "decoded"
 ) -> DataFrame:
     """``docs`` with the vocabulary strings of ``ids_col`` in ``into``, space-joined."""
-    ship_by_value()
-    tokens = docs.sparkSession.sparkContext.broadcast(load_codec(vocabulary).tokens)
+    tokens = share(docs.sparkSession, load_codec(vocabulary).tokens)
 
     def decode(ids: pa.Array) -> pa.Array:
         ids = pc.fill_null(ids, pa.scalar([], ids.type)) if ids.null_count else ids
-        strings = pa.array(tokens.value).take(ids.flatten())
+        strings = pa.array(shared(tokens)).take(ids.flatten())
         ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")
 
