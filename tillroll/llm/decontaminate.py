@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.workers import ship_by_value
+from tillroll.llm.workers import share, shared, ship_by_value
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
@@ -143,13 +143,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[ItemBlock]:
 
 def _common_words(docs: DataFrame, block: ItemBlock) -> np.ndarray:
     """Which of the block's words occur in over half of all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(block)
+    sent = share(docs.sparkSession, block)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, n = np.zeros(len(shared.value.words) + 1, np.int64), 0
+        seen, n = np.zeros(len(shared(sent).words) + 1, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(shared.value.encode(text))] += 1
+                seen[np.unique(shared(sent).encode(text))] += 1
                 n += 1
         seen[-1] = n
         at = np.flatnonzero(seen)
@@ -178,14 +178,14 @@ def benchmark_matches(
     found = []
     for block in _blocks(benchmark, block_chars):
         block.index(_common_words(docs, block))
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        sent = share(docs.sparkSession, block)
 
-        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def scan(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [
                     (doc_id, *m)
                     for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"])
-                    for m in shared.value.matches(text)
+                    for m in shared(sent).matches(text)
                     if m[1] >= min_score
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "word_start", "word_end"]).astype(
@@ -201,13 +201,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kept = docs
     for block in _blocks(benchmark, BLOCK_CHARS):
         block.index(_common_words(docs, block))
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        kept = kept.filter(_is_clean(shared)(F.col("text")))
+        sent = share(docs.sparkSession, block)
+        kept = kept.filter(_is_clean(sent)(F.col("text")))
     return kept
 
 
-def _is_clean(shared: Broadcast) -> Callable[[Column], Column]:
+def _is_clean(sent: Broadcast) -> Callable[[Column], Column]:
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([all(m[1] < MIN_SCORE for m in shared.value.matches(t)) for t in texts], dtype=bool)
+        return pd.Series([all(m[1] < MIN_SCORE for m in shared(sent).matches(t)) for t in texts], dtype=bool)
 
     return F.pandas_udf(run, "boolean")
