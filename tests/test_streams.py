@@ -142,3 +142,19 @@ def test_quarantine_counts_match_rules(spark, sf0001):
     for _ in range(2):
         got = {tuple(r)[:3]: r.line_count for r in jobs.stream_quarantine_by_reason(spark, sf0001).collect()}
         assert got == dict(want) and got
+
+
+@pytest.mark.parametrize("job_name", ["brands", "status", "ingest", "late"])
+def test_small_files_share_a_batch(spark, sf0001, job_name):
+    x = Exports(spark, sf0001)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    rows = _rows(sf0001)
+    _land(landing, rows, sorted({r[0] for r in rows}), 0)
+    job = {
+        "brands": lambda: BrandCountStream(spark, root, x.brands),
+        "status": lambda: StatusCountStream(spark, root, x.receipts),
+        "ingest": lambda: ST.DeliveryIngest(spark, root, x),
+        "late": lambda: ST.LateReceipts(spark, root),
+    }[job_name]()
+    assert len(os.listdir(landing)) > 1
+    assert job.run(ST.delivery_stream(spark, landing, x.lines.schema)) == 1

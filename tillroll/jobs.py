@@ -465,18 +465,17 @@ def stream_quarantine_by_reason(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_monthly_brand_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Brand line counts kept current by a stream whose per-receipt choice lives in
-    Spark's state store."""
+    """Brand line counts kept current by a stream that keeps each receipt's first line."""
     x = _exports(spark, source_dir)
-    job = BS.BrandCountStream(spark, _stream_root(spark, "brand_month_counts", source_dir), x.brands)
+    job = BS.BrandCountStream(spark, _stream_root(spark, "brand_first_lines", source_dir), x.brands)
     return job.counts(job.run(_delivery_stream(spark, x)))
 
 
 def stream_receipt_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status counts kept current by a stream whose per-receipt versions live in Spark's
-    state store; each micro-batch costs in proportion to its own lines."""
+    """Status counts kept current by a stream that keeps each receipt's versions; each
+    micro-batch costs in proportion to its own lines."""
     x = _exports(spark, source_dir)
-    job = SS.StatusCountStream(spark, _stream_root(spark, "receipt_status_counts", source_dir), x.receipts)
+    job = SS.StatusCountStream(spark, _stream_root(spark, "receipt_versions", source_dir), x.receipts)
     return job.counts(job.run(_delivery_stream(spark, x)))
 
 

@@ -10,9 +10,8 @@ late: there is no watermark.
 * ``DeliveryIngest``      - accepts or quarantines lines; the model is merge-on-read.
 * ``LateReceipts``        - receipts scanned over a week before the high water of earlier lines.
 
-Receipt status counts (``status_state``) and brand line counts (``brand_state``) keep
-per-receipt state in Spark's state store instead, so their batches cost in proportion to
-the batch.
+Receipt status counts (``status_state``) and brand line counts (``brand_state``) work in the
+same way.
 """
 
 from __future__ import annotations
@@ -28,13 +27,18 @@ from tillroll.sources.sinks import VersionedStore
 from tillroll.streaming.state import BatchStateStore
 
 LATE_SECONDS = 7 * 86_400
+BYTES_PER_BATCH = 256 * 1024**2
 
 
-def delivery_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Delivered lines as a stream; ``path`` is a folder (or glob) of Parquet files."""
+def delivery_stream(spark: SparkSession, path: str, schema, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Delivered lines as a stream; ``path`` is a folder (or glob) of Parquet files.
+
+    Micro-batches are cut by size: each one has fixed costs, which many small files would
+    otherwise pay once a file.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(path)
     )
 
@@ -56,11 +60,7 @@ class StreamJob:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prev = self.store.latest(at_most=batch_id)
-        batch = batch.persist()
-        try:
-            self.store.write(version, self.apply(batch, prev, version))
-        finally:
-            batch.unpersist()
+        self.store.write(version, self.apply(batch, prev, version))
 
     def run(self, stream: DataFrame) -> int | None:
         """Process every available file, then stop; returns the newest state version."""

@@ -49,6 +49,11 @@ class BatchStateStore:
     def read(self, table: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(table, version))
 
+    def read_up_to(self, table: str, version: int, after: int = -1) -> DataFrame | None:
+        """A table's rows of every version up to ``version``, in one scan; None without any."""
+        paths = [self.path(table, v) for v in self.versions() if after < v <= version]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
         """Write all tables of a version, then mark it complete."""
         for name, df in tables.items():
