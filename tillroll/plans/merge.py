@@ -144,6 +144,11 @@ def with_origin(df: DataFrame, src: int | None = None) -> DataFrame:
     return out
 
 
+def version_rank() -> Column:
+    """What orders the versions of a receipt; the greatest wins."""
+    return F.struct(F.col("modify_date").isNotNull(), F.col("modify_date"), *[F.col(c) for c in ORIGIN])
+
+
 def merge_receipts(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Winning version per receipt, keeping the origin columns.
 
@@ -153,16 +158,9 @@ def merge_receipts(current: DataFrame, delivered: DataFrame) -> DataFrame:
     base = with_origin(current, 0).select(*RECEIPT_COLUMNS, *ORIGIN)
     cand = with_origin(delivered, 1).select(*RECEIPT_COLUMNS, *ORIGIN)
     both = base.unionByName(cand)
-    rank = F.struct(
-        F.col("modify_date").isNotNull(),
-        F.col("modify_date"),
-        F.col("_src"),
-        F.col("file_name"),
-        F.col("line_no"),
-    )
     rest = [c for c in both.columns if c != "receipt_id"]
     kept = both.groupBy("receipt_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_v")
+        F.max_by(F.struct(*[F.col(c) for c in rest]), version_rank()).alias("_v")
     )
     return kept.select("receipt_id", *[F.col("_v").getField(c).alias(c) for c in rest])
 
