@@ -158,3 +158,16 @@ def test_small_files_share_a_batch(spark, sf0001, job_name):
     }[job_name]()
     assert len(os.listdir(landing)) > 1
     assert job.run(ST.delivery_stream(spark, landing, x.lines.schema)) == 1
+
+
+def test_late_lines_do_not_depend_on_how_a_file_is_cut(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("b", n, f"r{n}", day + dt.timedelta(days=(n * 37) % 60)) for n in range(40)] + [("a", 7, "first", day)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, receipt_id string, scanned_date timestamp")
+    want, high = set(), None
+    for _, _, receipt, scanned in sorted(rows):
+        if high and (high - scanned).days > 7:
+            want.add((receipt, high))
+        high = max(high or scanned, scanned)
+    for step in (1, 7, 1000):
+        assert {(r.receipt_id, r.high_water) for r in ST.late_lines(lines, step).collect()} == want

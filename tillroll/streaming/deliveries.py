@@ -205,11 +205,8 @@ class LateReceipts(StreamJob):
         return {"seen": seen}
 
     def flagged(self) -> DataFrame:
-        lines = None
-        for v in self.store.versions():
-            if v > 0:
-                part = self.store.read("seen", v)
-                lines = part if lines is None else lines.unionByName(part)
+        version = self.store.latest()
+        lines = None if version is None else self.store.read_up_to("seen", version, after=0)
         if lines is None:
             return self.spark.createDataFrame(
                 [],
@@ -219,28 +216,26 @@ class LateReceipts(StreamJob):
         return late_lines(lines.dropDuplicates(["file_name", "line_no"]))
 
 
-def late_lines(lines: DataFrame) -> DataFrame:
+def late_lines(lines: DataFrame, step: int = 10_000) -> DataFrame:
     """Lines whose scan is over a week before the running maximum of earlier lines.
 
-    The running maximum in ``(file_name, line_no)`` order is split in two: within a file,
-    a window over that file's lines; across files, a running maximum over the per-file
-    maxima (one row per delivered file).
+    The running maximum in ``(file_name, line_no)`` order is split in two: within a part of
+    ``step`` line numbers, a window over that part's lines; across parts, a running maximum over
+    their maxima (one row a part). So a file that holds most lines is read by many tasks.
     """
-    in_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
+    keyed = lines.withColumn("_part", F.floor(F.col("line_no") / step))
+    in_order = Window.orderBy("file_name", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = keyed.groupBy("file_name", "_part").agg(F.max("scanned_date").alias("_part_max")).select(
+        "file_name", "_part", F.max("_part_max").over(in_order).alias("_before_part")
     )
-    per_file = lines.groupBy("file_name").agg(F.max("scanned_date").alias("_file_max"))
-    earlier_files = per_file.select(
-        "file_name",
-        F.max("_file_max")
-        .over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_file"),
+    in_part = Window.partitionBy("file_name", "_part").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    marked = lines.withColumn("_in_file", F.max("scanned_date").over(in_file)).join(
-        earlier_files, "file_name"
+    marked = keyed.withColumn("_in_part", F.max("scanned_date").over(in_part)).join(
+        earlier_parts, ["file_name", "_part"]
     )
     return (
-        marked.withColumn("high_water", F.greatest(F.col("_in_file"), F.col("_before_file")))
+        marked.withColumn("high_water", F.greatest(F.col("_in_part"), F.col("_before_part")))
         .withColumn("lag_seconds", F.unix_seconds("high_water") - F.unix_seconds("scanned_date"))
         .filter(F.col("lag_seconds") > LATE_SECONDS)
         .select("file_name", "line_no", "receipt_id", "scanned_date", "high_water", "lag_seconds")
