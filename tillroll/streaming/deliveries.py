@@ -102,23 +102,24 @@ class DeliveryIngest(StreamJob):
         super().__init__(spark, root)
         self.exports = exports
 
-    def apply(self, batch, prev, version):
-        parsed = parsed_lines(batch)
+    def _on_batch(self, batch, batch_id):
+        # Both tables are written from one parse of the lines.
+        parsed = parsed_lines(batch).select(
+            "file_name", "line_no", "collection", "status", "record_id", "record"
+        ).persist()
+        try:
+            super()._on_batch(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def apply(self, parsed, prev, version):
         accepted = parsed.filter(F.col("status") == STATUS_OK).select(
             "file_name", "line_no", "collection", F.col("record").alias("line")
         )
-        quarantine = parsed.filter(F.col("status") != STATUS_OK).select(
-            "file_name", "line_no", "collection", "status", "record_id", "record"
-        )
-        return {"accepted": accepted, "quarantine": quarantine}
+        return {"accepted": accepted, "quarantine": parsed.filter(F.col("status") != STATUS_OK)}
 
     def _union(self, table: str, version: int) -> DataFrame | None:
-        out = None
-        for v in self.store.versions():
-            if 0 < v <= version:
-                part = self.store.read(table, v)
-                out = part if out is None else out.unionByName(part)
-        return out
+        return self.store.read_up_to(table, version, after=0)
 
     def accepted_lines(self, version: int) -> DataFrame:
         lines = self._union("accepted", version)
