@@ -257,13 +257,16 @@ def items_after(
     ``delivered`` has ``receipt_id, file_name, line_no, doc``; ``start_id`` is the largest
     item id in use (default: computed from ``items``).
     """
-    before = with_origin(prior, 0).select(
-        F.col("receipt_id").alias("_p_receipt_id"), *[F.col(c).alias(f"_p_{c}") for c in ORIGIN]
-    )
-    same = [F.col("receipt_id") == F.col("_p_receipt_id")] + [
-        F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ORIGIN
-    ]
-    changed = merged.join(before, same, "left_anti")
+    if "_src" in prior.columns:
+        before = prior.select(
+            F.col("receipt_id").alias("_p_receipt_id"), *[F.col(c).alias(f"_p_{c}") for c in ORIGIN]
+        )
+        same = [F.col("receipt_id") == F.col("_p_receipt_id")] + [
+            F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ORIGIN
+        ]
+        changed = merged.join(before, same, "left_anti")
+    else:  # nothing was delivered before
+        changed = merged.filter(F.col("_src") > 0)
     winners = changed.filter(F.col("_src") > 0).select("receipt_id", "file_name", "line_no")
     kept_items = items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
     if start_id is None:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import epoch_ms_to_ts
 from tillroll.plans import merge as MG
+from tillroll.plans.model import RECEIPT_COLUMNS, build_receipt_items, build_receipts
 from tillroll.sources.delivery import STATUS_OK, get, parsed_lines
 from tillroll.sources.docs import Exports
 from tillroll.sources.sinks import VersionedStore
@@ -145,7 +146,18 @@ class DeliveryIngest(StreamJob):
         store = VersionedStore(self.spark, f"{self.root}/model")
         name = f"{version:020d}"
         if not store.is_published(name):
-            store.publish(self.model(version), version=name)
+            x, lines = self.exports, self.accepted_lines(version)
+            # The items follow from the merged receipts, so these are written first and read back.
+            receipts, delivered = build_receipts(x.receipts), MG.delivered_receipt_docs(lines)
+            merged = store.write_table(name, "merged_receipts", MG.merge_receipts(receipts, delivered.drop("doc")))
+            store.publish({
+                "users": MG.upsert_users(x.users, lines),
+                "brands": MG.upsert_brands(x.brands, lines),
+                "receipts": merged.select(*RECEIPT_COLUMNS),
+                "receipt_items": MG.items_after(
+                    receipts, merged, build_receipt_items(x.receipts), delivered, MG.exported_item_count(x.receipts)
+                ),
+            }, version=name)
         return {t: store.read(t, name) for t in ("users", "brands", "receipts", "receipt_items")}
 
     def quarantine_counts(self, version: int) -> DataFrame:
