@@ -79,3 +79,21 @@ def test_lower_median(spark, rows):
             groups[k].append(v)
     want = {k: sorted(vs)[(len(vs) + 1) // 2 - 1] for k, vs in groups.items()}
     assert got == want
+
+
+def test_running_sums_are_shared_by_many_tasks(spark):
+    """No task numbers more than a small share of a large table's rows."""
+    conf = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = spark.range(2_000_000).selectExpr("id", "1 AS n")
+        summed = exclusive_prefix_sum(rows, "id", "n", "before").selectExpr("before = id AS right", "spark_partition_id() AS task")
+        found = summed.groupBy("task").agg({"*": "count", "right": "min"}).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all(r["min(right)"] for r in found) and sum(r["count(1)"] for r in found) == 2_000_000
+    assert max(r["count(1)"] for r in found) < 240_000

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket of the order column. Bucket count grows with the data, each bucket is
-# sorted by one task, and the per-bucket totals table stays small enough to broadcast.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# sorted by one task with all columns of its rows, and the per-bucket totals table stays
+# small enough to broadcast.
+DEFAULT_ROWS_PER_BUCKET = 50_000
 
 
 def exclusive_prefix_sum(
