@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -26,6 +27,7 @@ from tillroll.llm.workers import share, shared
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 _CACHED = 250_000
+_DECODED_AT_ONCE = 256
 
 # The library knows the letters and digits of Unicode 16. These ranges came later.
 _LATER = (
@@ -132,7 +134,11 @@ class WordCodec:
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).translate(_LOWER)
-            for word in self.words.findall(part.lower()):
+            words = self.words.findall(part.lower())
+            if len(words) == 1 and part == run:
+                # The run is kept already; most rare words stand alone, so they are not kept twice.
+                return self.known_words.get(words[0]) or self.encode_word(words[0])
+            for word in words:
                 out += self.known_words[word]
         return tuple(out)
 
@@ -167,10 +173,11 @@ def encode_documents(
 
     def encode(texts: pa.Array) -> pa.Array:
         encode_text = shared(codec).encode
-        rows = [np.fromiter(encode_text(t.as_py() or ""), np.int32) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        flat = np.concatenate([*rows, np.zeros(0, np.int32)])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32()))
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(encode_text(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(ids)))
 
     # Spark copies a deterministic function into every use of its column and would encode twice.
     once = F.arrow_udf(encode, "array<int>").asNondeterministic()
@@ -183,11 +190,15 @@ def decode_ids(
     """``docs`` with the vocabulary strings of ``ids_col`` in ``into``, space-joined."""
     tokens = share(docs.sparkSession, load_codec(vocabulary).tokens)
 
-    def decode(ids: pa.Array) -> pa.Array:
+    def join(ids: pa.Array, names: pa.Array) -> pa.Array:
         ids = pc.fill_null(ids, pa.scalar([], ids.type)) if ids.null_count else ids
-        strings = pa.array(shared(tokens)).take(ids.flatten())
         ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), " ")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), names.take(ids.flatten())), " ")
+
+    def decode(ids: pa.Array) -> pa.Array:
+        # A string for every token takes several times the room of the text, so few rows have them at once.
+        names = pa.array(shared(tokens))
+        return pa.concat_arrays([join(ids[i : i + _DECODED_AT_ONCE], names) for i in range(0, len(ids) or 1, _DECODED_AT_ONCE)])
 
     return docs.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids_col)))
 
