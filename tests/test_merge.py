@@ -73,3 +73,13 @@ def test_receipt_job_publishes_the_merge(spark, sf001):
     got = jobs.upsert_receipts_from_delivery(spark, sf001).collect()
     x = Exports(spark, sf001)
     assert _norm(got) == _norm(MG.upsert_receipts(x.receipts, x.lines)["receipts"].collect())
+
+
+def test_items_with_some_columns_keep_only_those(spark):
+    merged = spark.createDataFrame(
+        [("a", None, None, 0), ("b", "f", 1, 1)], "receipt_id string, file_name string, line_no long, _src int")
+    items = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "receipt_item_id long, receipt_id string, barcode string")
+    delivered = merged.filter("_src = 1").selectExpr(
+        "receipt_id", "file_name", "line_no", """parse_json('{"rewardsReceiptItemList": [{"barcode": "z"}]}') AS doc""")
+    after = MG.items_after(merged.drop("_src"), merged, items, delivered)
+    assert after.columns == items.columns and sorted(map(tuple, after.collect())) == [(1, "a", "x"), (3, "b", "z")]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ITEM_NOT_FOUND, brand_name, month_start
 from tillroll.operators.lookup import lookup
 from tillroll.plans.brands import rank_brands
-from tillroll.plans.merge import ORIGIN, apply_receipts, upsert_brands
+from tillroll.plans.merge import ORIGIN, apply_receipts, exported_item_count, upsert_brands
 from tillroll.plans.model import build_brands, build_receipt_items, build_receipts
-from tillroll.session import shared_dir
+from tillroll.session import new_output_dir, shared_dir
 
 RANKING_COLUMNS = ["scanned_month", "brand_name", "receipt_count", "rk"]
 MONTH_KEY = "month_key"
@@ -46,6 +46,11 @@ def _with_key(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_KEY, F.date_format("scanned_month", "yyyy-MM"))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def affected_months(
     old_receipts: DataFrame, merged_receipts: DataFrame, merged_items: DataFrame,
     old_brands: DataFrame, merged_brands: DataFrame,
@@ -79,7 +84,10 @@ def refresh_ranking(
     the same merged tables and overwritten with the same rows.
     """
     old_receipts = build_receipts(receipt_docs)
-    old_items = build_receipt_items(receipt_docs)
+    # The ranking reads two fields of an item line, so no others are moved. Items before and after
+    # the merge are read several times and written once, as they take long to build.
+    folder = new_output_dir(spark, "ranking_refresh")
+    old_items = _written(build_receipt_items(receipt_docs, ["barcode", "description"]), f"{folder}/before")
     old_brands = build_brands(brand_docs)
     jvm = spark.sparkContext._jvm
     # Spark leaves this file when a write is complete, so an interrupted one is done again.
@@ -88,8 +96,9 @@ def refresh_ranking(
         full = ranking_from_model(old_receipts, old_items, old_brands)
         _with_key(full).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table)
 
-    merged = apply_receipts(old_receipts, old_items, lines)
-    receipts, items = merged["receipts"], merged["receipt_items"]
+    merged = apply_receipts(old_receipts, old_items, lines, exported_item_count(receipt_docs))
+    receipts = _written(merged["receipts"].select("receipt_id", "scanned_date", *ORIGIN), f"{folder}/receipts")
+    items = _written(merged["receipt_items"], f"{folder}/after")
     brands = upsert_brands(brand_docs, lines)
     shared_dir(spark)
     months = affected_months(old_receipts, receipts, items, old_brands, brands).checkpoint()

@@ -255,7 +255,8 @@ def items_after(
 
     ``prior``/``merged`` are receipts before/after (origin columns optional before);
     ``delivered`` has ``receipt_id, file_name, line_no, doc``; ``start_id`` is the largest
-    item id in use (default: computed from ``items``).
+    item id in use (default: computed from ``items``). ``items`` may lack item columns; the
+    result then lacks them too.
     """
     if "_src" in prior.columns:
         before = prior.select(
@@ -274,7 +275,8 @@ def items_after(
     new_items = replaced_items(
         winners, delivered.select("receipt_id", "file_name", "line_no", "doc"), start_id
     )
-    return kept_items.select(*ITEM_COLUMNS).unionByName(new_items)
+    columns = [c for c in ITEM_COLUMNS if c in items.columns]
+    return kept_items.select(columns).unionByName(new_items.select(columns))
 
 
 def apply_receipts(
