@@ -18,7 +18,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ from tillroll.llm.workers import share, shared
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 _CACHED = 250_000
-_DECODED_AT_ONCE = 256
 
 # The library knows the letters and digits of Unicode 16. These ranges came later.
 _LATER = (
@@ -188,19 +186,10 @@ def decode_ids(
     docs: DataFrame, vocabulary: str, ids_col: str = "token_ids", into: str = "decoded"
 ) -> DataFrame:
     """``docs`` with the vocabulary strings of ``ids_col`` in ``into``, space-joined."""
-    tokens = share(docs.sparkSession, load_codec(vocabulary).tokens)
-
-    def join(ids: pa.Array, names: pa.Array) -> pa.Array:
-        ids = pc.fill_null(ids, pa.scalar([], ids.type)) if ids.null_count else ids
-        ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), names.take(ids.flatten())), " ")
-
-    def decode(ids: pa.Array) -> pa.Array:
-        # A string for every token takes several times the room of the text, so few rows have them at once.
-        names = pa.array(shared(tokens))
-        return pa.concat_arrays([join(ids[i : i + _DECODED_AT_ONCE], names) for i in range(0, len(ids) or 1, _DECODED_AT_ONCE)])
-
-    return docs.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids_col)))
+    # A constant that Spark looks up itself, so that decoding takes no Python process beside the encoder's.
+    names = F.from_json(F.lit(json.dumps(load_codec(vocabulary).tokens)), "array<string>")
+    ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
+    return docs.withColumn(into, F.array_join(F.transform(ids, lambda i: F.get(names, i)), " "))
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
