@@ -6,6 +6,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brand_rules as R
 from tests.compare import norm
@@ -94,6 +95,22 @@ def test_top_brands_of_new_users_by_hand(spark, sf0001):
     assert B.top_brand_by_spend(late, r, b).collect() == []
 
 
+def test_receipts_of_one_new_user_are_spread_over_tasks(spark, sf0001):
+    receipts = [("2023-08-01T12:00:00", "1", [(None, "Soda can")])] * 400
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        u, r, _ = _documents(spark, sf0001, receipts, (), [("u", "2023-07-01T12:00:00"), ("v", "2023-07-01T12:00:00")])
+        lines = B.cohort_lines(u, r).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(n for _, n in lines) == 400
+    assert max(n for _, n in lines) < 200
+
+
 def test_ranks_over_ranges_equal_counting(spark):
     values = [i * i % 97 for i in range(500)]
     got = rank_all_desc(spark.createDataFrame([(v,) for v in values], "v long"), "v", "rk", 7).collect()

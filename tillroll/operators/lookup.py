@@ -1,4 +1,4 @@
-"""Lookups against a dimension table whose key may be NULL on the fact side."""
+"""Lookups against a table whose key is NULL, or the same, on many rows of the fact side."""
 
 from __future__ import annotations
 
@@ -33,3 +33,17 @@ def lookup(
     if dim_key in facts.columns:
         right = right.drop(dim_key)
     return left.join(right, "_lookup_key", how).drop("_lookup_key")
+
+
+def keep_known(
+    facts: DataFrame, known: DataFrame, key: str, spread: Sequence[str | Column], parts: int = 16
+) -> DataFrame:
+    """The rows of ``facts`` whose ``key`` is in ``known``.
+
+    In a shuffled join one task gets all rows of a key, and a single user may hold a tenth of
+    all receipts. The rows of each key are therefore dealt over ``parts`` tasks by the hash of
+    ``spread``, and each key of ``known`` is sent to all of them.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in spread]), F.lit(parts))
+    everywhere = known.select(key, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("_part"))
+    return facts.withColumn("_part", part).join(everywhere, [key, "_part"], "left_semi").drop("_part")

@@ -23,7 +23,7 @@ from tillroll.functions.columns import (
     ts_literal,
     utc_from_ms,
 )
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import keep_known, lookup
 from tillroll.operators.ranking import rank_desc, top_one
 from tillroll.plans.model import catalogue, item_lines, with_item_fields
 
@@ -202,13 +202,18 @@ def recent_users(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6)
     return first.filter(F.col("_created") >= F.lit(since)).select("user_id")
 
 
-def cohort_lines(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6) -> DataFrame:
-    """Item lines of receipts whose user belongs to the recent cohort."""
+def cohort_receipts(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6) -> DataFrame:
+    """Receipts whose user belongs to the recent cohort."""
     cohort = recent_users(user_docs, receipt_docs, months).withColumnRenamed(
         "user_id", "userId"
     )
+    return keep_known(receipt_docs, cohort, "userId", spread=["export_seq"])
+
+
+def cohort_lines(user_docs: DataFrame, receipt_docs: DataFrame, months: int = 6) -> DataFrame:
+    """Item lines of receipts whose user belongs to the recent cohort."""
     narrow = with_item_fields(receipt_docs, "barcode", "description")
-    receipts = narrow.join(cohort, "userId", "left_semi")
+    receipts = cohort_receipts(user_docs, narrow, months)
     return item_lines(receipts, ["receipt_id", "total_spent"], ["barcode", "description"])
 
 

@@ -18,7 +18,7 @@ from tillroll.functions.columns import (
     recode_brand,
 )
 from tillroll.operators.ranking import rank_all_desc, rank_desc
-from tillroll.plans.brands import recent_users, with_brand
+from tillroll.plans.brands import cohort_receipts, with_brand
 from tillroll.plans.model import item_lines
 from tillroll.plans.refresh import item_brand_fact
 from tillroll.session import shared_dir
@@ -77,8 +77,7 @@ def brand_monthly_scorecard(receipt_docs: DataFrame, brand_docs: DataFrame) -> D
 
 def new_user_brand_scorecard(user_docs: DataFrame, receipt_docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
     """Brands bought by recently created users, ranked by what their items cost and by receipts."""
-    cohort = recent_users(user_docs, receipt_docs).withColumnRenamed("user_id", "userId")
-    receipts = receipt_docs.join(cohort, "userId", "left_semi")
+    receipts = cohort_receipts(user_docs, receipt_docs)
     totals = brand_totals(branded_lines(receipts, brand_docs), "brand_name")
     ranked = rank_all_desc(rank_all_desc(totals, "item_spend", "spend_rank"), "receipt_count", "receipt_rank")
     return ranked.select(
