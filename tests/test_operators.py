@@ -3,6 +3,7 @@ holds a third of all rows, NULLs, ties, and several partition counts."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -55,6 +56,28 @@ def test_prefix_sum_matches_running_total(spark, rows, parts, per_bucket):
     assert got == want
 
 
+def test_prefix_sum_of_repeated_numbers(spark):
+    """Rows that share a number follow each other, so no two rows with a weight start alike."""
+    rows = [(s, w, text) for s, w in ((1, 2), (1, 2), (4, 3), (4, 1), (4, 1), (9, 5)) for text in (None, "a")]
+    df = spark.createDataFrame(rows, "seq long, w int, text string").repartition(3)
+    found = exclusive_prefix_sum(df, "seq", "w", "before", 2).collect()
+    assert sorted(((r.seq, r.w, r.text) for r in found), key=key) == sorted(rows, key=key)
+    placed, total = sorted((r.before, r.seq, r.w) for r in found), 0
+    for before, _, w in placed:
+        assert before == total
+        total += w
+    assert [s for _, s, _ in placed] == sorted(s for s, _, _ in rows)
+
+
+def test_prefix_sum_sorts_no_other_columns(spark):
+    """Sorting wide rows fills a task's memory; only the numbers and weights are needed."""
+    df = spark.range(1000).selectExpr("id", "1 AS n", "repeat('x', 1000) || id AS wide")
+    summed = exclusive_prefix_sum(df, "id", "n", "before")
+    plan = spark._jvm.PythonSQLUtils.explainString(summed._jdf.queryExecution(), "formatted")
+    sorted_columns = re.findall(r"\) (?:Sort|Window)\b.*\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sorted_columns and not any("wide" in columns for columns in sorted_columns)
+
+
 @SETTINGS
 @given(rows=keyed_rows())
 def test_rank_matches_sql_rank(spark, rows):

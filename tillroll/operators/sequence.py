Number item lines without sorting the item lists (apply_deliveries)

Symptom: apply_deliveries spills to disk while it numbers the exported item lines, and each task holds whole item lists.
Evidence: on 10 x sf0.1 with about 60 MB of memory a task, the event log shows 1,027 MB spilled from memory (340 MB on disk), 931 MB of it in the sort and window of exclusive_prefix_sum, which carried every column.
Fix: sort only the order and the weight for the running sums, then add the sums to the rows in a shuffled hash join that builds on the two narrow columns and streams the rows. Rows that share a number still follow each other.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2352 -> 2249 s, shuffle 11.03 -> 11.21 GB, spill 0.31 -> 0.00 GB, read 5.42 -> 4.91 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 579 -> 336 MB; at 6 GB of input CPU 9391 -> 8994 s, shuffle 64.30 -> 66.11 GB, spill 5.96 -> 0.00 GB, read 32.62 -> 29.55 GB, longest task 68 -> 52 s, peak JVM execution memory of a task 889 -> 470 MB; with hot keys, at 1 GB of input CPU 2424 -> 2479 s, shuffle 10.25 -> 10.36 GB, spill 0.33 -> 0.00 GB, read 5.37 -> 4.86 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 579 -> 273 MB.

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket of the order column. Bucket count grows with the data, each bucket is
-# sorted by one task with all columns of its rows, and the per-bucket totals table stays
-# small enough to broadcast.
+# sorted by one task, and the per-bucket totals table stays small enough to broadcast.
 DEFAULT_ROWS_PER_BUCKET = 50_000
 
 
@@ -20,15 +19,17 @@ def exclusive_prefix_sum(
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows with a smaller ``order``.
 
-    ``order`` must be a unique, non-null integer column. A ``row_number`` over the whole
-    table would run in one task; instead rows are cut into equal-width ranges of
-    ``order`` (about ``rows_per_bucket`` rows each when the column is dense), each range's
-    total is computed by a partial aggregate, the small table of range totals gets its
-    running sum, and each range numbers its own rows in parallel.
+    ``order`` is a non-null integer column, normally unique; rows that share a number follow
+    each other in any order. A ``row_number`` over the whole table would run in one task;
+    instead rows are cut into equal-width ranges of ``order`` (about ``rows_per_bucket`` rows
+    each when the column is dense), each range's total is computed by a partial aggregate,
+    the small table of range totals gets its running sum, and each range numbers its own
+    rows in parallel. Only ``order`` and ``weight`` are sorted for that. The sums then join
+    the rows in a hash join, which streams the rows however wide they are.
     """
     o = F.col(order)
-    # One small aggregate; its three values enter the plan as literals.
-    lo, hi, n = df.agg(F.min(o), F.max(o), F.count(F.lit(1))).first()
+    # One small aggregate; its values enter the plan as literals.
+    lo, hi, n, distinct = df.agg(F.min(o), F.max(o), F.count(F.lit(1)), F.count_distinct(o)).first()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
     # Enough ranges for rows_per_bucket each, and at least one per core of the cluster.
@@ -37,8 +38,11 @@ def exclusive_prefix_sum(
     span = hi - lo + 1
     bucket = ((o - F.lit(lo)).cast("decimal(38,0)") * F.lit(n_buckets) / F.lit(span)).cast("long")
 
-    keyed = df.withColumn("_bucket", bucket)
-    totals = keyed.groupBy("_bucket").agg(F.sum(F.col(weight)).alias("_bucket_total"))
+    weights = df.select(order, weight)
+    if distinct < n:
+        weights = weights.groupBy(order).agg(F.sum(weight).alias(weight))
+    keyed = weights.withColumn("_bucket", bucket)
+    totals = keyed.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_total"))
     # One row per bucket: a window without partitioning is fine on this small table.
     offsets = totals.select(
         "_bucket",
@@ -52,17 +56,15 @@ def exclusive_prefix_sum(
     within = Window.partitionBy("_bucket").orderBy(o).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return (
-        keyed.join(offsets, "_bucket")
-        .withColumn(
-            out,
-            (
-                F.col("_bucket_offset")
-                + F.coalesce(F.sum(F.col(weight)).over(within), F.lit(0))
-            ).cast("long"),
-        )
-        .drop("_bucket", "_bucket_offset")
+    sums = keyed.join(offsets, "_bucket").select(
+        order,
+        (F.col("_bucket_offset") + F.coalesce(F.sum(weight).over(within), F.lit(0))).cast("long").alias(out),
     )
+    placed = df.join(sums.hint("shuffle_hash"), order)
+    if distinct < n:
+        same_number = Window.partitionBy(order).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        placed = placed.withColumn(out, F.col(out) + F.coalesce(F.sum(weight).over(same_number), F.lit(0)))
+    return placed.select(*df.columns, out)
 
 
 def sums_before(df: DataFrame, key: str, order: str, sums: dict[str, str], step: int = 10_000) -> DataFrame:
