@@ -8,6 +8,7 @@ import pytest
 from tests import delivery_rules as R
 from tests.compare import norm
 from tillroll.plans import merge as MG
+from tillroll.plans.model import build_receipts
 from tillroll.sources.docs import Exports
 
 
@@ -83,3 +84,15 @@ def test_items_with_some_columns_keep_only_those(spark):
         "receipt_id", "file_name", "line_no", """parse_json('{"rewardsReceiptItemList": [{"barcode": "z"}]}') AS doc""")
     after = MG.items_after(merged.drop("_src"), merged, items, delivered)
     assert after.columns == items.columns and sorted(map(tuple, after.collect())) == [(1, "a", "x"), (3, "b", "z")]
+
+
+def test_a_delivery_is_parsed_and_merged_once(spark, sf0001):
+    """Neither table reads the delivery or the receipt documents again to be written."""
+    x = Exports(spark, sf0001)
+    narrow = ["receipt_id", "scanned_date", "modify_date"]
+    items = spark.createDataFrame([(1, "none", "x")], "receipt_item_id long, receipt_id string, barcode string")
+    merged = MG.apply_receipts(build_receipts(x.receipts).select(narrow), items, x.lines)
+    assert not merged["receipts"].inputFiles() and not merged["receipt_items"].inputFiles()
+    assert merged["receipts"].columns == [*narrow, *MG.ORIGIN]
+    whole = MG.upsert_receipts(x.receipts, x.lines)["receipts"].select(narrow)
+    assert _norm(merged["receipts"].select(narrow).collect()) == _norm(whole.collect())

@@ -69,6 +69,13 @@ def test_prefix_sum_of_repeated_numbers(spark):
     assert [s for _, s, _ in placed] == sorted(s for s, _, _ in rows)
 
 
+def test_prefix_sum_reads_its_rows_twice(spark, tmp_path):
+    """Once for the numbers and weights, once to add the sums; lists are long to read."""
+    spark.range(100).selectExpr("id", "1 AS n").write.parquet(str(tmp_path / "rows"))
+    summed = exclusive_prefix_sum(spark.read.parquet(str(tmp_path / "rows")), "id", "n", "before")
+    assert summed._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_prefix_sum_sorts_no_other_columns(spark):
     """Sorting wide rows fills a task's memory; only the numbers and weights are needed."""
     df = spark.range(1000).selectExpr("id", "1 AS n", "repeat('x', 1000) || id AS wide")

Parse and merge a delivery once in the ranking refresh (incremental_brand_ranking_refresh)

Symptom: incremental_brand_ranking_refresh parses the delivered receipts and merges them into the exported ones three times, and reads tables again that it has already worked out.
Evidence: on 10 x sf0.1 the event log shows three equal merge stages with about 30 CPU seconds and 52 MB of shuffle each, and four scans of the receipt documents to number the item lines.
Fix: store the parsed lines, the merged receipts and the merged catalogue once and derive the rest from them, merge only the receipt columns the ranking reads, and store the two narrow columns from which lines are numbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1592 -> 1062 s, shuffle 6.81 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.19 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 441 -> 403 MB; at 6 GB of input CPU 7104 -> 4275 s, shuffle 49.53 -> 41.80 GB, spill 0.00 -> 0.00 GB, read 25.42 -> 19.11 GB, longest task 66 -> 67 s, peak JVM execution memory of a task 578 -> 374 MB; with hot keys, at 1 GB of input CPU 1712 -> 1053 s, shuffle 7.83 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.19 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 441 -> 403 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 # Rows per bucket of the order column. Bucket count grows with the data, each bucket is
 # sorted by one task, and the per-bucket totals table stays small enough to broadcast.
 DEFAULT_ROWS_PER_BUCKET = 50_000
@@ -28,8 +30,11 @@ def exclusive_prefix_sum(
     the rows in a hash join, which streams the rows however wide they are.
     """
     o = F.col(order)
+    # Read three times below, so it is stored once instead of being computed from ``df`` again.
+    shared_dir(df.sparkSession)
+    weights = df.select(order, weight).checkpoint()
     # One small aggregate; its values enter the plan as literals.
-    lo, hi, n, distinct = df.agg(F.min(o), F.max(o), F.count(F.lit(1)), F.count_distinct(o)).first()
+    lo, hi, n, distinct = weights.agg(F.min(o), F.max(o), F.count(F.lit(1)), F.count_distinct(o)).first()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
     # Enough ranges for rows_per_bucket each, and at least one per core of the cluster.
@@ -38,7 +43,6 @@ def exclusive_prefix_sum(
     span = hi - lo + 1
     bucket = ((o - F.lit(lo)).cast("decimal(38,0)") * F.lit(n_buckets) / F.lit(span)).cast("long")
 
-    weights = df.select(order, weight)
     if distinct < n:
         weights = weights.groupBy(order).agg(F.sum(weight).alias(weight))
     keyed = weights.withColumn("_bucket", bucket)

@@ -56,7 +56,8 @@ def affected_months(
     old_brands: DataFrame, merged_brands: DataFrame,
 ) -> DataFrame:
     """Scan months whose ranking the delivery can change (one row per month)."""
-    replaced = merged_receipts.filter(F.col("_src") == 1).select("receipt_id", "scanned_date")
+    # No larger than the delivery, and read twice.
+    replaced = merged_receipts.filter(F.col("_src") == 1).select("receipt_id", "scanned_date").checkpoint()
     old = old_receipts.join(replaced.select("receipt_id"), "receipt_id").select("scanned_date")
     new_barcodes = merged_brands.select("barcode").join(old_brands.select("barcode"), "barcode", "left_anti")
     relabelled = (
@@ -96,10 +97,13 @@ def refresh_ranking(
         full = ranking_from_model(old_receipts, old_items, old_brands)
         _with_key(full).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(table)
 
-    merged = apply_receipts(old_receipts, old_items, lines, exported_item_count(receipt_docs))
-    receipts = _written(merged["receipts"].select("receipt_id", "scanned_date", *ORIGIN), f"{folder}/receipts")
+    merged = apply_receipts(
+        old_receipts.select("receipt_id", "scanned_date", "modify_date"), old_items, lines,
+        exported_item_count(receipt_docs), lambda df: _written(df, f"{folder}/receipts"),
+    )
+    receipts = merged["receipts"].drop("modify_date")
     items = _written(merged["receipt_items"], f"{folder}/after")
-    brands = upsert_brands(brand_docs, lines)
+    brands = _written(upsert_brands(brand_docs, lines).select("barcode", "name"), f"{folder}/brands")
     shared_dir(spark)
     months = affected_months(old_receipts, receipts, items, old_brands, brands).checkpoint()
     scoped = receipts.join(

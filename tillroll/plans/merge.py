@@ -14,6 +14,8 @@ applying the same lines twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,10 +155,12 @@ def merge_receipts(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Winning version per receipt, keeping the origin columns.
 
     ``current`` has the receipts-table columns (and origin columns if it came from an
-    earlier merge); ``delivered`` has them plus ``file_name`` and ``line_no``.
+    earlier merge); ``delivered`` has them plus ``file_name`` and ``line_no``. ``current`` may
+    lack columns other than ``receipt_id`` and ``modify_date``; the result then lacks them too.
     """
-    base = with_origin(current, 0).select(*RECEIPT_COLUMNS, *ORIGIN)
-    cand = with_origin(delivered, 1).select(*RECEIPT_COLUMNS, *ORIGIN)
+    columns = [c for c in RECEIPT_COLUMNS if c in current.columns]
+    base = with_origin(current, 0).select(*columns, *ORIGIN)
+    cand = with_origin(delivered, 1).select(*columns, *ORIGIN)
     both = base.unionByName(cand)
     rest = [c for c in both.columns if c != "receipt_id"]
     kept = both.groupBy("receipt_id").agg(
@@ -280,11 +284,17 @@ def items_after(
 
 
 def apply_receipts(
-    receipts: DataFrame, items: DataFrame, lines: DataFrame, start_id: Column | None = None
+    receipts: DataFrame, items: DataFrame, lines: DataFrame, start_id: Column | None = None,
+    written: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint(),
 ) -> dict[str, DataFrame]:
-    """Apply delivered lines to receipts (with or without origin columns) and items."""
-    delivered = delivered_receipt_docs(lines)
-    merged = merge_receipts(receipts, delivered.drop("doc"))
+    """Apply delivered lines to receipts (with or without origin columns) and items.
+
+    The items follow from the parsed lines and the merged receipts, so the lines are parsed and
+    the receipts merged once: ``written`` stores the merged receipts and reads them back.
+    """
+    shared_dir(lines.sparkSession)
+    delivered = delivered_receipt_docs(lines).checkpoint()
+    merged = written(merge_receipts(receipts, delivered.drop("doc")))
     return {
         "receipts": merged,
         "receipt_items": items_after(receipts, merged, items, delivered, start_id),
