@@ -8,7 +8,7 @@ import pytest
 from tests import delivery_rules as R
 from tests.compare import norm
 from tillroll.plans import merge as MG
-from tillroll.plans.model import build_receipts
+from tillroll.plans.model import build_receipt_items, build_receipts
 from tillroll.sources.docs import Exports
 
 
@@ -86,6 +86,16 @@ def test_items_with_some_columns_keep_only_those(spark):
     assert after.columns == items.columns and sorted(map(tuple, after.collect())) == [(1, "a", "x"), (3, "b", "z")]
 
 
+def test_items_without_some_receipts_keep_their_numbers(spark, odd):
+    docs = Exports(spark, odd).receipts
+    every = build_receipt_items(docs).collect()
+    gone = {r.receipt_id for r in every[::3]} - {None}
+    ids = spark.createDataFrame([(i,) for i in [*gone, None]], "receipt_id string")
+    left = build_receipt_items(docs, without=ids).collect()
+    numbered = lambda rows: {r.receipt_item_id: tuple(norm(v) for v in r) for r in rows}
+    assert gone and left and numbered(left) == numbered(r for r in every if r.receipt_id not in gone)
+
+
 def test_a_delivery_is_parsed_and_merged_once(spark, sf0001):
     """Neither table reads the delivery or the receipt documents again to be written."""
     x = Exports(spark, sf0001)

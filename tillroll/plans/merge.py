Leave out replaced item lists before they become rows (stream_delivery_ingest)

Symptom: stream_delivery_ingest spills to disk when it publishes the model, and each task sorts whole item lists and then item rows.
Evidence: on 10 x sf0.1 with about 60 MB of memory a task, the event log shows 931 MB spilled from memory (328 MB on disk) while item lines are numbered, and then 188 MB of item rows shuffled and sorted only to drop those of replaced receipts.
Fix: on top of the numbering that no longer sorts the lists, drop replaced receipts by their export number, by which the lists are already distributed, before the lists become rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 1552 s, shuffle 5.16 -> 3.45 GB, spill 0.34 -> 0.00 GB, read 4.28 -> 3.82 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 579 -> 273 MB; at 6 GB of input CPU 6044 -> 5944 s, shuffle 29.73 -> 19.43 GB, spill 5.40 -> 0.00 GB, read 20.59 -> 17.81 GB, longest task 91 -> 92 s, peak JVM execution memory of a task 1191 -> 273 MB; with hot keys, at 1 GB of input CPU 1555 -> 1646 s, shuffle 5.16 -> 3.45 GB, spill 0.34 -> 0.00 GB, read 4.27 -> 3.80 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 579 -> 273 MB.

@@ -253,6 +253,7 @@ def items_after(
     items: DataFrame,
     delivered: DataFrame,
     start_id: Column | None = None,
+    dropped: bool = False,
 ) -> DataFrame:
     """Item rows after a merge: unchanged receipts keep theirs, receipts whose winning
     version changed lose theirs, and winners from the delivery bring their lists.
@@ -260,7 +261,7 @@ def items_after(
     ``prior``/``merged`` are receipts before/after (origin columns optional before);
     ``delivered`` has ``receipt_id, file_name, line_no, doc``; ``start_id`` is the largest
     item id in use (default: computed from ``items``). ``items`` may lack item columns; the
-    result then lacks them too.
+    result then lacks them too. With ``dropped`` they already lack the lines of changed receipts.
     """
     if "_src" in prior.columns:
         before = prior.select(
@@ -273,7 +274,7 @@ def items_after(
     else:  # nothing was delivered before
         changed = merged.filter(F.col("_src") > 0)
     winners = changed.filter(F.col("_src") > 0).select("receipt_id", "file_name", "line_no")
-    kept_items = items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
+    kept_items = items if dropped else items.join(changed.select("receipt_id"), "receipt_id", "left_anti")
     if start_id is None:
         start_id = items.agg(F.coalesce(F.max("receipt_item_id"), F.lit(0))).scalar()
     new_items = replaced_items(

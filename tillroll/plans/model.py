@@ -176,13 +176,16 @@ def build_receipts(receipt_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- items
 
 
-def build_receipt_items(receipt_docs: DataFrame, item_cols: list[str] | None = None) -> DataFrame:
+def build_receipt_items(
+    receipt_docs: DataFrame, item_cols: list[str] | None = None, without: DataFrame | None = None
+) -> DataFrame:
     """Receipt items table: every list element, numbered 1..N without gaps.
 
     Numbers follow the parent's ``export_seq``, then list position. Each receipt gets the
     number of lines before it from a distributed prefix sum over ``export_seq``, so no
     task ever sees more than one range of receipts. ``item_cols`` names the item columns to
-    build (default: all); fields behind other columns are not read.
+    build (default: all); fields behind other columns are not read. Lines of receipts whose
+    ``receipt_id`` is in ``without`` are left out but keep their numbers.
     """
     fields = [f for f in ITEM_FIELDS if item_cols is None or f[1] in item_cols]
     # Rebuilding the lists only pays if it leaves fields out.
@@ -194,6 +197,11 @@ def build_receipt_items(receipt_docs: DataFrame, item_cols: list[str] | None = N
         F.greatest(F.coalesce(F.size(ITEM_LIST), F.lit(0)), F.lit(0)).alias("_n"),
     ).filter(F.col("_n") > 0)
     based = exclusive_prefix_sum(sized, "export_seq", "_n", "_base")
+    if without is not None:
+        # By ``export_seq``, as the numbering has left the lists, so they are not moved or sorted again.
+        ids = receipt_docs.select("export_seq", oid("_id").alias("receipt_id"))
+        dropped = ids.join(without, "receipt_id", "left_semi").select("export_seq")
+        based = based.join(dropped.hint("shuffle_hash"), "export_seq", "left_anti")
     exploded = based.select(
         "receipt_id", "_base", F.posexplode(ITEM_LIST).alias("_pos", "_item")
     )

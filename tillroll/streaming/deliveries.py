@@ -150,12 +150,14 @@ class DeliveryIngest(StreamJob):
             # The items follow from the merged receipts, so these are written first and read back.
             receipts, delivered = build_receipts(x.receipts), MG.delivered_receipt_docs(lines)
             merged = store.write_table(name, "merged_receipts", MG.merge_receipts(receipts, delivered.drop("doc")))
+            # Replaced lists are left out before they become item rows, which would be moved and sorted.
+            items = build_receipt_items(x.receipts, without=merged.filter(F.col("_src") > 0).select("receipt_id"))
             store.publish({
                 "users": MG.upsert_users(x.users, lines),
                 "brands": MG.upsert_brands(x.brands, lines),
                 "receipts": merged.select(*RECEIPT_COLUMNS),
                 "receipt_items": MG.items_after(
-                    receipts, merged, build_receipt_items(x.receipts), delivered, MG.exported_item_count(x.receipts)
+                    receipts, merged, items, delivered, MG.exported_item_count(x.receipts), dropped=True
                 ),
             }, version=name)
         return {t: store.read(t, name) for t in ("users", "brands", "receipts", "receipt_items")}
